@@ -50,5 +50,5 @@ def strip_accents(values: pd.Series) -> pd.Series:
 
 def normalize_city(c: Column | str) -> Column:
     """Trim, collapse inner white space, lower-case and drop accents."""
-    squashed = F.lower(F.regexp_replace(F.trim(_col(c)), r"\s+", " "))
+    squashed = F.lower(F.trim(F.regexp_replace(_col(c), r"\s+", " ")))
     return strip_accents(squashed)

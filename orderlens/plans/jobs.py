@@ -13,7 +13,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import funnel, retention, revenue, segments
+from orderlens.plans import activity, catalog, funnel, merge, quality, reports, retention, revenue, segments
+from orderlens.session import job_folder
+from orderlens.sources import tables as raw
 from orderlens.sources.tables import read_table
 
 # Reference date of the segment reports: the last day of the order history.
@@ -176,3 +178,96 @@ def segment_revenue_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def segment_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.segment_transitions(_t(spark, tables_dir, "shop_orders"), _t(spark, tables_dir, "payments"),
                                         dt.date(2023, 6, 30), DEFAULT_AS_OF)
+
+
+# Data quality
+
+def orders_feed_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.validate_orders_feed(_t(spark, tables_dir, "shop_orders"),
+                                        job_folder(spark, "orders_feed_validation"))
+
+
+def payments_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.validate_payments(_t(spark, tables_dir, "payments"), _t(spark, tables_dir, "shop_orders"),
+                                     job_folder(spark, "payments_validation"))
+
+
+def order_items_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.validate_order_items(_t(spark, tables_dir, "order_items"), _t(spark, tables_dir, "shop_orders"),
+                                        _t(spark, tables_dir, "products"), job_folder(spark, "order_items_validation"))
+
+
+def customers_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.customers_cleanup(_t(spark, tables_dir, "customers"), job_folder(spark, "customers_cleanup"))
+
+
+def orphan_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.orphan_payments(_t(spark, tables_dir, "payments"), _t(spark, tables_dir, "shop_orders"))
+
+
+def unpaid_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unpaid_orders(_t(spark, tables_dir, "shop_orders"), _t(spark, tables_dir, "payments"))
+
+
+def unregistered_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unregistered_buyers(_t(spark, tables_dir, "shop_orders"), _t(spark, tables_dir, "customers"))
+
+
+def order_status_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.order_status_profile(_t(spark, tables_dir, "shop_orders"))
+
+
+def order_payment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.order_payment_totals(_t(spark, tables_dir, "payments"), _t(spark, tables_dir, "shop_orders"))
+
+
+def order_payment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.order_payment_reconciliation(_t(spark, tables_dir, "shop_orders"),
+                                                _t(spark, tables_dir, "payments"),
+                                                _t(spark, tables_dir, "order_items"))
+
+
+# Catalogue and activity
+
+def category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.category_revenue(_t(spark, tables_dir, "order_items"), _t(spark, tables_dir, "products"),
+                                    _t(spark, tables_dir, "category_translation"))
+
+
+def seller_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.seller_revenue(_t(spark, tables_dir, "order_items"))
+
+
+def untranslated_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.untranslated_categories(_t(spark, tables_dir, "products"),
+                                           _t(spark, tables_dir, "category_translation"))
+
+
+def monthly_order_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.monthly_order_activity(_t(spark, tables_dir, "shop_orders"), _t(spark, tables_dir, "payments"))
+
+
+# Current-orders maintenance
+
+def orders_current_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return merge.upsert_current_orders(_t(spark, tables_dir, "shop_orders"), job_folder(spark, "orders_current"))
+
+
+def orders_daily_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return merge.apply_feed_by_day(_t(spark, tables_dir, "shop_orders"), job_folder(spark, "orders_by_day"))
+
+
+# Loading, reports and SQL
+
+def load_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return raw.load_raw_tables(spark, tables_dir)
+
+
+def report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.report_export(_t(spark, tables_dir, "customers"), _t(spark, tables_dir, "shop_orders"),
+                                 _t(spark, tables_dir, "payments"), job_folder(spark, "reports"), DEFAULT_AS_OF)
+
+
+def sql_runner(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = raw.read_tables(spark, tables_dir, reports.SQL_TABLES)
+    return reports.run_sql_analyses(spark, tables, DEFAULT_AS_OF, show=False)

@@ -58,3 +58,31 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if checkpoint_dir(df.sparkSession) is None:
         return df
     return df.checkpoint(eager=True)
+
+
+def output_root(spark: SparkSession) -> str:
+    """Folder where jobs that must write tables put them.
+
+    ``orderlens.output.dir`` wins when set; otherwise a subfolder of the shared
+    checkpoint folder the cluster names. There is no machine-local fallback.
+    """
+    explicit = spark.conf.get("orderlens.output.dir", None)
+    if explicit:
+        return explicit
+    base = checkpoint_dir(spark)
+    if base is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set orderlens.output.dir or spark.checkpoint.dir to a shared folder")
+        # Local mode: the machine's own disk is the whole cluster's storage.
+        import tempfile
+
+        base = tempfile.mkdtemp(prefix="orderlens-")
+        spark.conf.set("orderlens.output.dir", base)
+    return base.rstrip("/") + "/orderlens-output"
+
+
+def job_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` under the output root."""
+    import uuid
+
+    return f"{output_root(spark).rstrip('/')}/{job}/{uuid.uuid4().hex}"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from orderlens.plans import funnel, jobs, retention, revenue, segments
+from orderlens.plans import activity, catalog, funnel, jobs, merge, quality, retention, revenue, segments
 from tests.oracle import assert_same
 
 AS_OF = jobs.DEFAULT_AS_OF.isoformat()
@@ -42,6 +42,22 @@ CASES = {
     "customer_segments": (jobs.customer_segments, segments.CUSTOMER_SEGMENTS_SQL),
     "action_segment_counts": (jobs.action_segment_counts, segments.ACTION_SEGMENT_COUNTS_SQL),
     "segment_revenue_summary": (jobs.segment_revenue_summary, segments.SEGMENT_REVENUE_SUMMARY_SQL),
+    "orders_feed_validation": (jobs.orders_feed_validation, quality.ORDERS_FEED_VALIDATION_SQL),
+    "payments_validation": (jobs.payments_validation, quality.PAYMENTS_VALIDATION_SQL),
+    "order_items_validation": (jobs.order_items_validation, quality.ORDER_ITEMS_VALIDATION_SQL),
+    "customers_cleanup": (jobs.customers_cleanup, quality.CUSTOMERS_CLEANUP_SQL),
+    "orphan_payments": (jobs.orphan_payments, quality.ORPHAN_PAYMENTS_SQL),
+    "unpaid_orders": (jobs.unpaid_orders, quality.UNPAID_ORDERS_SQL),
+    "unregistered_buyers": (jobs.unregistered_buyers, quality.UNREGISTERED_BUYERS_SQL),
+    "order_status_profile": (jobs.order_status_profile, quality.ORDER_STATUS_PROFILE_SQL),
+    "order_payment_totals": (jobs.order_payment_totals, quality.ORDER_PAYMENT_TOTALS_SQL),
+    "order_payment_reconciliation": (jobs.order_payment_reconciliation, quality.ORDER_PAYMENT_RECONCILIATION_SQL),
+    "category_revenue": (jobs.category_revenue, catalog.CATEGORY_REVENUE_SQL),
+    "seller_revenue": (jobs.seller_revenue, catalog.SELLER_REVENUE_SQL),
+    "untranslated_categories": (jobs.untranslated_categories, catalog.UNTRANSLATED_CATEGORIES_SQL),
+    "monthly_order_activity": (jobs.monthly_order_activity, activity.MONTHLY_ORDER_ACTIVITY_SQL),
+    "orders_current_upsert": (jobs.orders_current_upsert, merge.ORDERS_CURRENT_UPSERT_SQL),
+    "orders_daily_merge": (jobs.orders_daily_merge, merge.ORDERS_DAILY_MERGE_SQL),
 }
 
 
