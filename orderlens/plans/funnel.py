@@ -29,7 +29,7 @@ def _per_buyer(orders: DataFrame, key: str, delivered_status: str) -> DataFrame:
         F.max(delivered.cast("int")).alias("delivered"))
 
 
-def _stage_rows(registered: DataFrame, per_buyer: DataFrame, key: str, min_orders: int) -> DataFrame:
+def stage_rows(registered: DataFrame, per_buyer: DataFrame, key: str, min_orders: int) -> DataFrame:
     """Four stage rows from a one-row registered count and per-buyer stats."""
     has_key = F.col(key).isNotNull()
     stats = per_buyer.agg(
@@ -61,7 +61,7 @@ def funnel_summary(customers: DataFrame, shop_orders: DataFrame,
     """
     orders = current_orders(shop_orders.select("order_id", "customer_id", "order_status", "ingested_at"))
     registered = customers.agg(F.countDistinct("customer_id").alias("registered"))
-    return _stage_rows(registered, _per_buyer(orders, "customer_id", delivered_status),
+    return stage_rows(registered, _per_buyer(orders, "customer_id", delivered_status),
                        "customer_id", min_orders)
 
 
@@ -94,7 +94,7 @@ def person_funnel_summary(customers: DataFrame, shop_orders: DataFrame,
                   .groupBy(person_key.alias("person"))
                   .agg(F.sum("orders").alias("orders"), F.max("delivered").alias("delivered")))
     registered = customers.agg(F.countDistinct("customer_unique_id").alias("registered"))
-    return _stage_rows(registered, per_person, "person", min_orders)
+    return stage_rows(registered, per_person, "person", min_orders)
 
 
 FUNNEL_SUMMARY_SQL = """
