@@ -22,6 +22,18 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version_col: str) -> Data
             .drop("_version_rank"))
 
 
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key: the first in ``order`` (ascending, NULLs last).
+
+    A deterministic choice among rows that share a key but differ elsewhere,
+    so reruns and different partitionings keep the same row.
+    """
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    return (df.withColumn("_first_rank", F.row_number().over(w))
+            .where(F.col("_first_rank") == 1)
+            .drop("_first_rank"))
+
+
 def current_orders(shop_orders: DataFrame) -> DataFrame:
     """The current version of every order: per ``order_id`` the latest ``ingested_at``."""
     return latest_per_key(shop_orders, ["order_id"], "ingested_at")

@@ -13,13 +13,35 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import activity, catalog, funnel, merge, quality, reports, retention, revenue, segments
+from orderlens.plans import (
+    activity,
+    approx,
+    catalog,
+    events,
+    funnel,
+    history,
+    merge,
+    models,
+    quality,
+    reports,
+    retention,
+    revenue,
+    sampling,
+    segments,
+)
 from orderlens.session import job_folder
 from orderlens.sources import tables as raw
 from orderlens.sources.tables import read_table
 
 # Reference date of the segment reports: the last day of the order history.
 DEFAULT_AS_OF = dt.date(2023, 12, 31)
+# Earlier date that segment transitions compare against.
+TRANSITION_FROM = dt.date(2023, 6, 30)
+# Month range of the point-in-time segment history.
+HISTORY_FIRST_MONTH = dt.date(2023, 1, 1)
+HISTORY_LAST_MONTH = dt.date(2023, 12, 1)
+# Cutoff of the churn model: the label window (90 days) ends inside the history.
+CHURN_CUTOFF = dt.date(2023, 9, 30)
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -177,7 +199,13 @@ def segment_revenue_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.segment_transitions(_t(spark, tables_dir, "shop_orders"), _t(spark, tables_dir, "payments"),
-                                        dt.date(2023, 6, 30), DEFAULT_AS_OF)
+                                        TRANSITION_FROM, DEFAULT_AS_OF)
+
+
+def segments_monthly_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.append_monthly_segments(_t(spark, tables_dir, "shop_orders"), _t(spark, tables_dir, "payments"),
+                                           job_folder(spark, "segments_history"),
+                                           HISTORY_FIRST_MONTH, HISTORY_LAST_MONTH)
 
 
 # Data quality
@@ -271,3 +299,51 @@ def report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sql_runner(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = raw.read_tables(spark, tables_dir, reports.SQL_TABLES)
     return reports.run_sql_analyses(spark, tables, DEFAULT_AS_OF, show=False)
+
+
+# Approximate answers and sampling
+
+def approx_distinct_buyers_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_buyers_monthly(_t(spark, tables_dir, "shop_orders"))
+
+
+def approx_revenue_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_revenue_deciles(_revenue(spark, tables_dir))
+
+
+def approx_top_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_sellers(_t(spark, tables_dir, "order_items"))
+
+
+def segment_campaign_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sampling.campaign_sample(segments.segment_table(_metrics(spark, tables_dir), DEFAULT_AS_OF))
+
+
+# Models
+
+def churn_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.churn_propensity(_t(spark, tables_dir, "shop_orders"), _t(spark, tables_dir, "payments"),
+                                   CHURN_CUTOFF, model_dir=job_folder(spark, "churn_model"))
+
+
+def rfm_kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.rfm_kmeans(_metrics(spark, tables_dir), DEFAULT_AS_OF)
+
+
+def clv_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.clv_forecast(_t(spark, tables_dir, "shop_orders"), _t(spark, tables_dir, "payments"),
+                               DEFAULT_AS_OF)
+
+
+# Events
+
+def clickstream_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.clickstream_funnel(_t(spark, tables_dir, "events"))
+
+
+def event_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.sessionize(_t(spark, tables_dir, "events"))
+
+
+def ab_test_readout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.ab_test_readout(_t(spark, tables_dir, "events"))

@@ -284,3 +284,57 @@ SELECT action_segment, customers::BIGINT AS customers, total_revenue::DECIMAL(28
        avg_orders, {pct} AS pct_of_total_revenue
 FROM s, t
 """.replace("{pct}", pct_sql("total_revenue", "g", 100))
+
+
+
+_POINT_IN_TIME = _CUR + """, d AS (SELECT * FROM (VALUES {dates}) t(as_of)),
+pt AS (
+  SELECT d.as_of, cur.* FROM cur JOIN d ON cur.order_purchase_timestamp::DATE <= d.as_of
+), cm AS (
+  SELECT pt.as_of, pt.customer_id, count(DISTINCT pt.order_id)::BIGINT AS total_orders,
+         round(round(sum(p.payment_value::DECIMAL(30,10)), 3), 2)::DECIMAL(28,2) AS total_revenue,
+         max(pt.order_purchase_timestamp)::DATE AS last_purchase_date
+  FROM pt JOIN payments p USING (order_id) GROUP BY pt.as_of, pt.customer_id
+), vals AS (
+  SELECT as_of, total_revenue AS v, row_number() OVER (PARTITION BY as_of ORDER BY total_revenue) AS rk,
+         count(*) OVER (PARTITION BY as_of) AS n
+  FROM cm WHERE total_revenue IS NOT NULL
+), med AS (
+  SELECT as_of, sign(sum(v * 100)::HUGEINT) * (abs(sum(v * 100)::HUGEINT) // count(*)) * 0.01 AS median_revenue
+  FROM vals WHERE rk IN ((n + 1) // 2, n // 2 + 1) GROUP BY as_of
+), b AS (
+  SELECT cm.as_of, med.median_revenue, sum(total_revenue) AS rsum, count(total_revenue) AS rn,
+         (cm.as_of - INTERVAL 3 MONTH)::DATE AS m3, (cm.as_of - INTERVAL 6 MONTH)::DATE AS m6
+  FROM cm LEFT JOIN med USING (as_of) GROUP BY cm.as_of, med.median_revenue
+), seg AS (
+  SELECT cm.*,
+    CASE WHEN total_orders >= 3 AND total_revenue * rn >= rsum AND last_purchase_date >= m3
+           THEN 'VIP - Retain & Grow'
+         WHEN total_orders >= 2 AND total_revenue >= median_revenue AND last_purchase_date >= m6
+           THEN 'Core - Nurture'
+         WHEN total_orders = 1 AND last_purchase_date >= m3 THEN 'New - Convert to Repeat'
+         WHEN total_revenue * rn >= rsum AND last_purchase_date < m6 THEN 'Churned VIP - Win Back'
+         ELSE 'Standard - Engage' END AS action_segment
+  FROM cm JOIN b USING (as_of)
+)"""
+
+
+def point_in_time_sql(dates) -> str:
+    """Segment CTEs (``seg``) for several as-of dates at once, keyed by ``as_of``."""
+    return _POINT_IN_TIME.replace("{dates}", ", ".join(f"(DATE '{d.isoformat()}')" for d in dates))
+
+
+def segment_transitions_sql(as_of_from, as_of_to) -> str:
+    return point_in_time_sql([as_of_from, as_of_to]) + f"""
+SELECT f.action_segment AS from_segment, t.action_segment AS to_segment, count(*)::BIGINT AS customers
+FROM (SELECT * FROM seg WHERE as_of = DATE '{as_of_to.isoformat()}') t
+LEFT JOIN (SELECT * FROM seg WHERE as_of = DATE '{as_of_from.isoformat()}') f
+  ON f.customer_id IS NOT DISTINCT FROM t.customer_id
+GROUP BY 1, 2
+"""
+
+
+def segments_monthly_history_sql(month_end_dates) -> str:
+    return point_in_time_sql(month_end_dates) + """
+SELECT as_of, customer_id, total_orders, total_revenue, action_segment FROM seg
+"""

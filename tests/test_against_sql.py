@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from orderlens.plans import activity, catalog, funnel, jobs, merge, quality, retention, revenue, segments
+from orderlens.functions.dates import month_ends
 from tests.oracle import assert_same
 
 AS_OF = jobs.DEFAULT_AS_OF.isoformat()
@@ -58,6 +59,10 @@ CASES = {
     "monthly_order_activity": (jobs.monthly_order_activity, activity.MONTHLY_ORDER_ACTIVITY_SQL),
     "orders_current_upsert": (jobs.orders_current_upsert, merge.ORDERS_CURRENT_UPSERT_SQL),
     "orders_daily_merge": (jobs.orders_daily_merge, merge.ORDERS_DAILY_MERGE_SQL),
+    "segment_transitions": (jobs.segment_transitions,
+                            segments.segment_transitions_sql(jobs.TRANSITION_FROM, jobs.DEFAULT_AS_OF)),
+    "segments_monthly_history": (jobs.segments_monthly_history, segments.segments_monthly_history_sql(
+        month_ends(jobs.HISTORY_FIRST_MONTH, jobs.HISTORY_LAST_MONTH))),
 }
 
 
