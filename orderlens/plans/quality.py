@@ -32,20 +32,24 @@ def _feed_order_ids(shop_orders: DataFrame) -> DataFrame:
     return shop_orders.select("order_id").distinct().withColumn("_in_feed", F.lit(True))
 
 
-def _outcome_write(tagged: DataFrame, out_dir: str) -> None:
+def _outcome_write(tagged: DataFrame, out_dir: str) -> DataFrame:
     """Write clean and quarantined rows in one pass, partitioned by outcome.
 
     ``out_dir/outcome=clean`` holds valid rows, ``out_dir/outcome=quarantine``
     the failing ones with their ``reason``. The write replaces earlier output,
-    so a rerun gives the same two tables.
+    so a rerun gives the same two tables. Returns the quarantine table read
+    back (empty, with its schema, when nothing failed).
     """
-    (tagged.withColumn("outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")))
-     .write.mode("overwrite").partitionBy("outcome").parquet(out_dir))
+    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    written = tagged.withColumn("outcome", outcome)
+    written.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
+    return read_outcome(tagged.sparkSession, out_dir, "quarantine", written.schema)
 
 
-def read_outcome(spark, out_dir: str, outcome: str) -> DataFrame:
-    """Read back the clean or quarantine part of a validation output."""
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/outcome={outcome}")
+def read_outcome(spark, out_dir: str, outcome: str, schema=None) -> DataFrame:
+    """Read back the clean or quarantine rows of a validation output."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(out_dir).where(F.col("outcome") == outcome).drop("outcome")
 
 
 def order_feed_reason() -> Column:
@@ -66,8 +70,7 @@ def validate_orders_feed(shop_orders: DataFrame, out_dir: str) -> DataFrame:
     tagged = tagged.withColumn(
         "order_status",
         F.when(F.col("reason").isNull(), normalize_status("order_status")).otherwise(F.col("order_status")))
-    _outcome_write(tagged, out_dir)
-    return read_outcome(shop_orders.sparkSession, out_dir, "quarantine").select("order_id", "ingested_at", "reason")
+    return _outcome_write(tagged, out_dir).select("order_id", "ingested_at", "reason")
 
 
 def payment_reason(in_feed: Column) -> Column:
@@ -87,9 +90,8 @@ def tag_payments(payments: DataFrame, shop_orders: DataFrame) -> DataFrame:
 
 def validate_payments(payments: DataFrame, shop_orders: DataFrame, out_dir: str) -> DataFrame:
     """Validate payments against the feed; write clean/quarantine; return failures."""
-    _outcome_write(tag_payments(payments, shop_orders), out_dir)
-    return (read_outcome(payments.sparkSession, out_dir, "quarantine")
-            .select("order_id", "payment_sequential", "reason"))
+    return _outcome_write(tag_payments(payments, shop_orders), out_dir) \
+        .select("order_id", "payment_sequential", "reason")
 
 
 def validate_order_items(order_items: DataFrame, shop_orders: DataFrame, products: DataFrame,
@@ -106,9 +108,7 @@ def validate_order_items(order_items: DataFrame, shop_orders: DataFrame, product
               .when(~F.coalesce(F.col("_known"), F.lit(False)), F.lit("unknown_product"))
               .when(~F.coalesce(F.col("_in_feed"), F.lit(False)), F.lit("orphan_order")))
     tagged = rows.withColumn("reason", reason).drop("_known", "_in_feed")
-    _outcome_write(tagged, out_dir)
-    return (read_outcome(order_items.sparkSession, out_dir, "quarantine")
-            .select("order_id", "order_item_id", "reason"))
+    return _outcome_write(tagged, out_dir).select("order_id", "order_item_id", "reason")
 
 
 def clean_customers(customers: DataFrame) -> DataFrame:

@@ -59,7 +59,12 @@ def start_payments_ingest(payments: DataFrame, shop_orders: DataFrame, out_dir:
     return _start(tagged, lambda batch, batch_id: _write_outcomes(batch, out_dir, batch_id), checkpoint, trigger)
 
 
-def read_outcome(spark: SparkSession, out_dir: str, outcome: str = "clean") -> DataFrame:
-    """All rows of one outcome written so far, without the bookkeeping columns."""
-    return (spark.read.parquet(out_dir).where(F.col("outcome") == outcome)
+def read_outcome(spark: SparkSession, out_dir: str, outcome: str = "clean", schema=None) -> DataFrame:
+    """All rows of one outcome written so far, without the bookkeeping columns.
+
+    Pass the row ``schema`` (with ``batch`` and ``outcome``) to read a folder
+    that may hold no rows yet.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return (reader.parquet(out_dir).where(F.col("outcome") == outcome)
             .drop("outcome", "batch", *([] if outcome == "quarantine" else ["reason"])))
