@@ -9,6 +9,7 @@ from orderlens.operators.ranking import (
     ntile,
     truncate_to_cents,
 )
+from orderlens.operators.scalars import with_row
 
 __all__ = [
     "SortKey",
@@ -20,4 +21,5 @@ __all__ = [
     "latest_per_key",
     "ntile",
     "truncate_to_cents",
+    "with_row",
 ]

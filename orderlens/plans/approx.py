@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import month_start
+from orderlens.operators.scalars import with_row
 
 TS = "order_purchase_timestamp"
 
@@ -44,6 +45,6 @@ def approx_top_sellers(order_items: DataFrame, share: float = 0.01) -> DataFrame
     per_seller = order_items.groupBy("seller_id").agg(F.count(F.lit(1)).alias("approx_lines"))
     total = order_items.agg(F.count(F.lit(1)).alias("_n"))
     # The total is a one-row aggregate attached to every seller row.
-    return (per_seller.crossJoin(F.broadcast(total))
+    return (with_row(per_seller, total)
             .where(F.col("approx_lines") > F.col("_n") * F.lit(share))
             .select("seller_id", "approx_lines"))

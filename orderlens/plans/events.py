@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.money import percent
 from orderlens.operators.dedupe import first_per_key
+from orderlens.operators.scalars import with_row
 
 STEPS = ("view", "click", "purchase")
 
@@ -42,9 +43,11 @@ def clickstream_funnel(events: DataFrame) -> DataFrame:
     purchases = (ev.where(F.col("event_type") == "purchase").join(clicks, "user_id")
                  .where(F.col("ts") >= F.col("t_click"))
                  .select("user_id").distinct())
-    counts = (views.agg(F.count(F.lit(1)).alias("view"))
-              .crossJoin(clicks.agg(F.count(F.lit(1)).alias("click")))
-              .crossJoin(purchases.agg(F.count(F.lit(1)).alias("purchase"))))
+    counts = views.agg(F.count(F.lit(1)).alias("view")).select(
+        "view",
+        clicks.agg(F.count(F.lit(1))).scalar().alias("click"),
+        purchases.agg(F.count(F.lit(1))).scalar().alias("purchase"))
+
     def step(i: int, name: str, users: Column, prev: Column) -> Column:
         return F.struct(F.lit(i).alias("i"), F.lit(name).alias("step"), users.cast("long").alias("users"),
                         prev.cast("long").alias("prev"))
@@ -125,9 +128,9 @@ def ab_test_readout(events: DataFrame, experiment: str = "checkout", conversion_
                                                                                             experiment))
     per = users.groupBy("variant").agg(F.count(F.lit(1)).alias("users"),
                                        F.count("_conv").alias("converters"))
-    control = per.orderBy("variant").limit(1).select(
-        F.col("variant").alias("control"), F.col("users").alias("n0"), F.col("converters").alias("x0"))
-    both = per.crossJoin(F.broadcast(control))
+    control = per.agg(F.min_by(F.struct(F.col("variant").alias("control"), F.col("users").alias("n0"),
+                                        F.col("converters").alias("x0")), F.col("variant")).alias("c"))
+    both = with_row(per, control.select("c.*"))
     p1 = F.col("converters") / F.col("users")
     p0 = F.col("x0") / F.col("n0")
     pooled = (F.col("converters") + F.col("x0")) / (F.col("users") + F.col("n0"))

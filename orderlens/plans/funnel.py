@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.money import percent
 from orderlens.operators.dedupe import current_orders
+from orderlens.operators.scalars import with_row
 
 STAGE_REGISTERED = "Registered customers"
 STAGE_ORDERED = "Placed any order"
@@ -37,7 +38,7 @@ def stage_rows(registered: DataFrame, per_buyer: DataFrame, key: str, min_orders
         F.count_if(has_key & (F.col("delivered") == 1)).alias("delivered"),
         F.count_if(F.col("orders") >= min_orders).alias("repeat"))
     # Both sides are global aggregates of exactly one row.
-    both = registered.crossJoin(stats)
+    both = with_row(stats, registered.select("registered"))
     stages = F.array(
         F.struct(F.lit(STAGE_REGISTERED).alias("stage"), F.col("registered").alias("customers")),
         F.struct(F.lit(STAGE_ORDERED).alias("stage"), F.col("ordered").alias("customers")),

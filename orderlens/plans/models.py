@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import as_date
 from orderlens.operators.dedupe import current_orders
+from orderlens.operators.scalars import with_row
 from orderlens.plans.retention import order_payment_sums
 from orderlens.session import cut_lineage
 
@@ -116,7 +117,10 @@ def rfm_kmeans(metrics: DataFrame, as_of: dt.date, k: int = 5, seed: int = 11,
     Spark ML's k-means (k-means|| start) gives the initial centres. Lloyd rounds
     then continue in DataFrames until no customer changes cluster, so the
     result is a fixed point: every customer is nearest to its own cluster's
-    mean. Each round is one aggregate of k rows and a broadcast of k centres.
+    mean. Each round is one aggregate of at most k rows, whose centres become
+    literals in a projection over the points: no join and no shuffle of points.
+    Ties go to the smaller cluster id; a customer moves only when another centre
+    is nearer than its own.
     """
     base = metrics.where(F.col("total_revenue").isNotNull() & F.col("last_purchase_date").isNotNull()).select(
         "customer_id",
@@ -127,30 +131,26 @@ def rfm_kmeans(metrics: DataFrame, as_of: dt.date, k: int = 5, seed: int = 11,
     stats = base.agg(*[F.avg(c).alias(f"m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"s_{c}") for c in cols])
     z = [F.coalesce(F.try_divide(F.col(c) - F.col(f"m_{c}"), F.col(f"s_{c}")), F.lit(0.0)).alias(f"z_{c}")
          for c in cols]
-    points = cut_lineage(base.crossJoin(F.broadcast(stats)).select("customer_id", *cols, *z))
+    points = cut_lineage(with_row(base, stats).select("customer_id", *cols, *z))
     zcols = [f"z_{c}" for c in cols]
     model = KMeans(k=k, seed=seed, featuresCol="v", predictionCol="cluster", maxIter=50).fit(
         VectorAssembler(inputCols=zcols, outputCol="v").transform(points))
     assigned = cut_lineage(model.transform(VectorAssembler(inputCols=zcols, outputCol="v").transform(points))
                            .drop("v"))
+    point = [F.col(c) for c in zcols]
     for _ in range(max_rounds):
-        centres = assigned.groupBy("cluster").agg(*[F.avg(c).alias(f"c_{c}") for c in zcols])
-        ccols = [f"c_{c}" for c in zcols]
-        dist = _sq_dist([F.col(c) for c in zcols], [F.col(c) for c in ccols])
-        own = (assigned.join(F.broadcast(centres), "cluster")
-               .withColumn("_own", dist).select("customer_id", "_own"))
-        options = (assigned.drop("cluster").crossJoin(F.broadcast(centres))
-                   .withColumn("_d", dist)
-                   .groupBy("customer_id").agg(F.min_by(F.col("cluster"), F.struct("_d", "cluster")).alias("_best"),
-                                               F.min("_d").alias("_best_d")))
-        moved = (own.join(options, "customer_id")
-                 .where(F.col("_best_d") < F.col("_own") - F.lit(1e-9)))
-        if moved.isEmpty():
+        # At most k rows: the mean of every non-empty cluster.
+        centres = sorted((r["cluster"], [r[c] for c in zcols])
+                         for r in assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in zcols]).collect())
+        dist = {j: _sq_dist(point, [F.lit(float(v)) for v in centre]) for j, centre in centres}
+        nearest = F.least(*dist.values()) if len(dist) > 1 else next(iter(dist.values()))
+        best = F.coalesce(*[F.when(d == nearest, F.lit(j)) for j, d in dist.items()])
+        own = F.coalesce(*[F.when(F.col("cluster") == j, d) for j, d in dist.items()])
+        step = cut_lineage(assigned.withColumn(
+            "_next", F.when(nearest < own - F.lit(1e-9), best).otherwise(F.col("cluster")).cast("int")))
+        if step.where(F.col("_next") != F.col("cluster")).isEmpty():
             break
-        assigned = cut_lineage(
-            assigned.join(moved.select("customer_id", "_best"), "customer_id", "left")
-            .withColumn("cluster", F.coalesce(F.col("_best"), F.col("cluster")).cast("int"))
-            .drop("_best"))
+        assigned = step.withColumn("cluster", F.col("_next")).drop("_next")
     return assigned.select("customer_id", "recency_days", "frequency", "monetary_log",
                            F.col("cluster").cast("int").alias("cluster"))
 

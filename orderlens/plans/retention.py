@@ -153,12 +153,15 @@ def retention_heatmap_table(counts: DataFrame, cohorts: int = 24, periods: int =
     """Long form of the heatmap: first ``cohorts`` cohorts x first ``periods`` offsets.
 
     Offsets are the smallest ones that occur anywhere, not necessarily 0..n-1.
-    Both sides of the grid are capped by the parameters (at most 24 x 12 cells).
+    Both sides of the grid are capped by the parameters (at most 24 x 12 cells):
+    the first offsets are one sorted array (a scalar subquery of at most
+    ``periods`` values) exploded beside each of the first cohorts.
     """
     known = counts.where(F.col("cohort_month").isNotNull() & F.col("month_number").isNotNull())
     first_cohorts = known.select("cohort_month").distinct().orderBy("cohort_month").limit(cohorts)
-    first_offsets = known.select("month_number").distinct().orderBy("month_number").limit(periods)
-    grid = first_cohorts.crossJoin(F.broadcast(first_offsets))
+    first_offsets = (known.select("month_number").distinct().orderBy("month_number").limit(periods)
+                     .agg(F.sort_array(F.collect_list("month_number")).alias("offsets")))
+    grid = first_cohorts.select("cohort_month", F.explode(first_offsets.scalar()).alias("month_number"))
     return (grid.join(known, ["cohort_month", "month_number"], "left")
             .select("cohort_month", "month_number",
                     F.coalesce(F.col("active_customers"), F.lit(0)).cast("long").alias("active_customers")))

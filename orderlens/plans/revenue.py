@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.money import MONEY, percent, to_cents
 from orderlens.operators.dedupe import current_orders
 from orderlens.operators.ranking import SortKey, bucket_of_rank, global_rank
+from orderlens.operators.scalars import with_row
 from orderlens.plans._sql import CURRENT_ORDERS_CTE, pct_sql
 from orderlens.plans.retention import order_payment_sums
 from orderlens.session import cut_lineage
@@ -97,14 +98,12 @@ def revenue_pareto_cutoff(revenue: DataFrame, share: float = 0.8) -> DataFrame:
                         F.sum("total_revenue").cast(MONEY).alias("total_revenue"))
     ranked, _ = global_rank(values, REVENUE_ORDER, rank_col="_rank",
                             running_sum=("total_revenue", "_running"))
-    # One-row threshold, broadcast to every ranked row.
-    target = totals.select((F.col("total_revenue") * F.lit(Decimal(str(share)))).alias("_target"))
-    cutoff = (ranked.crossJoin(F.broadcast(target))
-              .where(F.col("_running") >= F.col("_target"))
-              .agg(F.min("_rank").alias("_m")))
+    # The one-row threshold is a scalar subquery compared against every ranked row.
+    target = totals.select((F.col("total_revenue") * F.lit(Decimal(str(share)))).alias("_target")).scalar()
+    cutoff = ranked.where(F.col("_running") >= target).agg(F.min("_rank").alias("_m"))
     m = F.when(F.coalesce(F.col("total_revenue"), F.lit(0)) == 0, F.lit(0)) \
         .otherwise(F.coalesce(F.col("_m"), F.lit(0)))
-    return (totals.crossJoin(cutoff)
+    return (with_row(totals, cutoff)
             .select(F.col("paying_customers").cast("long"), "total_revenue",
                     m.cast("long").alias("top_customers"))
             .withColumn("pct_of_customers", percent(F.col("top_customers"), F.col("paying_customers"))))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import as_date, months_before
 from orderlens.functions.money import MONEY, percent, to_cents
 from orderlens.operators.ranking import SortKey, exact_median, truncate_to_cents
+from orderlens.operators.scalars import with_row
 from orderlens.plans._sql import CURRENT_ORDERS_CTE, pct_sql
 from orderlens.plans.revenue import paid_orders
 from orderlens.session import cut_lineage
@@ -59,7 +60,7 @@ def benchmark_row(metrics: DataFrame, as_of: AsOf = None) -> DataFrame:
     moments = metrics.agg(F.sum("total_revenue").alias("revenue_sum"),
                           F.count("total_revenue").alias("revenue_n"))
     # Two global aggregates of one row each.
-    return (median.crossJoin(moments)
+    return (with_row(median, moments)
             .withColumn("avg_revenue", F.try_divide(F.col("revenue_sum").cast("double"), F.col("revenue_n")))
             .withColumn("m3", months_before(as_of, 3))
             .withColumn("m6", months_before(as_of, 6)))
@@ -105,9 +106,9 @@ def action_label() -> Column:
 
 
 def with_benchmarks(metrics: DataFrame, as_of: AsOf = None) -> DataFrame:
-    """Metrics with the one-row benchmarks attached (broadcast)."""
+    """Metrics with the one-row benchmarks attached as constants."""
     metrics = cut_lineage(metrics)
-    return metrics.crossJoin(F.broadcast(benchmark_row(metrics, as_of)))
+    return with_row(metrics, benchmark_row(metrics, as_of))
 
 
 def customer_lifecycle(metrics: DataFrame, loyal_orders: int = 3) -> DataFrame:
