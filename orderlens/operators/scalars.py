@@ -15,4 +15,5 @@ def with_row(df: DataFrame, row: DataFrame) -> DataFrame:
     more than one row fails the query at run time.
     """
     packed = row.select(F.struct(*row.columns).alias("_row")).scalar()
-    return df.select("*", *[packed[c].alias(c) for c in row.columns])
+    # Referenced once, so the subquery stays one expression instead of a copy per field.
+    return df.select("*", packed.alias("_row")).select(*[F.col(f"`{c}`") for c in df.columns], "_row.*")
