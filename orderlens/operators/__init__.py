@@ -1,6 +1,6 @@
 """Relational building blocks the analyses share."""
 
-from orderlens.operators.dedupe import current_orders, distinct_rows, latest_per_key
+from orderlens.operators.dedupe import current_orders, distinct_lines, distinct_rows, latest_per_key
 from orderlens.operators.ranking import (
     SortKey,
     bucket_of_rank,
@@ -15,6 +15,7 @@ __all__ = [
     "SortKey",
     "bucket_of_rank",
     "current_orders",
+    "distinct_lines",
     "distinct_rows",
     "exact_median",
     "global_rank",

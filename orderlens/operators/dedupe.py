@@ -42,3 +42,22 @@ def current_orders(shop_orders: DataFrame) -> DataFrame:
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Exact repeated rows count once."""
     return df.dropDuplicates()
+
+
+# An order line is identified by its order and line number; rows equal in both are copies.
+LINE_KEY = ("order_id", "order_item_id")
+
+
+def distinct_lines(order_items: DataFrame, *columns: str, by_order: bool = False) -> DataFrame:
+    """One row per order line, carrying only ``columns`` besides the line key.
+
+    Rows equal in the line key are copies of each other, so keeping one per key
+    gives the same lines as whole-row de-duplication, while the scan and the
+    shuffle carry only the columns the caller uses. ``by_order`` hash-partitions
+    the lines on ``order_id`` first: a caller that then groups by order reuses
+    that one shuffle instead of shuffling again.
+    """
+    lines = order_items.select(*LINE_KEY, *columns)
+    if by_order:
+        lines = lines.repartition("order_id")
+    return lines.dropDuplicates(list(LINE_KEY))

@@ -1,9 +1,11 @@
 """Product, category and seller views of the order lines.
 
 Lines are deduplicated, then joined to the product catalogue and the category
-dictionary. The dictionary has a few dozen rows and does not grow with the
-data, so it is broadcast; the catalogue grows and is joined normally (adaptive
-execution turns it into a broadcast when its measured size is small).
+dictionary. Neither join carries a broadcast hint: the planner broadcasts a side
+only when its estimated size is under ``spark.sql.autoBroadcastJoinThreshold``,
+and adaptive execution re-checks with the measured size at run time, so the
+dictionary (a few dozen rows) is broadcast while a catalogue or dictionary that
+grows falls back to a shuffled join instead of overflowing executor memory.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import money_sum
+from orderlens.operators.dedupe import distinct_lines
 
 UNKNOWN = "unknown"
 
@@ -30,14 +33,14 @@ def product_categories(products: DataFrame, category_translation: DataFrame) ->
         F.col("product_category_name_english").alias("_english"))
     dictionary = dictionary.dropDuplicates(["_key"])
     cats = products.select("product_id", _category_key("product_category_name").alias("_key"))
-    return (cats.join(F.broadcast(dictionary), "_key", "left")
+    return (cats.join(dictionary, "_key", "left")
             .select("product_id", F.coalesce("_english", "_key", F.lit(UNKNOWN)).alias("category")))
 
 
 def category_revenue(order_items: DataFrame, products: DataFrame,
                      category_translation: DataFrame) -> DataFrame:
     """``category, orders, items, revenue, freight`` per English category."""
-    lines = order_items.dropDuplicates()
+    lines = distinct_lines(order_items, "product_id", "price", "freight_value")
     tagged = (lines.join(product_categories(products, category_translation), "product_id", "left")
               .withColumn("category", F.coalesce("category", F.lit(UNKNOWN))))
     return tagged.groupBy("category").agg(
@@ -55,7 +58,7 @@ def seller_revenue(order_items: DataFrame) -> DataFrame:
     two-level aggregation keyed by (seller, value), which spreads that seller's
     rows over many tasks before the final count.
     """
-    lines = order_items.dropDuplicates()
+    lines = distinct_lines(order_items, "seller_id", "product_id", "price", "freight_value")
     return lines.groupBy("seller_id").agg(
         F.countDistinct("order_id").alias("orders"),
         F.count(F.lit(1)).alias("items"),
@@ -69,7 +72,7 @@ def untranslated_categories(products: DataFrame, category_translation: DataFrame
     dictionary = category_translation.select(_category_key("product_category_name").alias("category"))
     cats = products.select("product_id", _category_key("product_category_name").alias("category")) \
         .where(F.col("category").isNotNull())
-    return (cats.join(F.broadcast(dictionary.distinct()), "category", "left_anti")
+    return (cats.join(dictionary.distinct(), "category", "left_anti")
             .groupBy("category").agg(F.countDistinct("product_id").alias("products")))
 
 

@@ -19,7 +19,7 @@ from orderlens.functions.text import (
     normalize_city,
     normalize_status,
 )
-from orderlens.operators.dedupe import current_orders
+from orderlens.operators.dedupe import current_orders, distinct_lines
 from orderlens.plans._sql import CURRENT_ORDERS_CTE
 
 TS = "order_purchase_timestamp"
@@ -185,14 +185,18 @@ def order_payment_reconciliation(shop_orders: DataFrame, payments: DataFrame,
     """Current orders whose payments differ from price plus freight by over a cent.
 
     Lines and payments are each reduced to one row per order before the joins,
-    so all three inputs meet as one row per order.
+    so all three inputs meet as one row per order. The lines are hash-partitioned
+    on ``order_id`` once, and so are the payments; each side's de-duplication
+    (keyed by order and line, or order and sequence) and its per-order sum run
+    inside that one partitioning.
     """
     orders = current_orders(shop_orders.select("order_id", "ingested_at")).select("order_id")
-    lines = (order_items.dropDuplicates().groupBy("order_id")
+    lines = (distinct_lines(order_items, "price", "freight_value", by_order=True).groupBy("order_id")
              .agg(F.sum(F.col("price").cast("decimal(30,10)") + F.col("freight_value").cast("decimal(30,10)"))
                   .alias("_items"),
                   F.count_if(F.col("price").isNull()).alias("_null_price")))
-    paid = (payments.dropDuplicates(["order_id", "payment_sequential"])
+    paid = (payments.select("order_id", "payment_sequential", "payment_value").repartition("order_id")
+            .dropDuplicates(["order_id", "payment_sequential"])
             .groupBy("order_id").agg(money_sum("payment_value").alias("payments_total")))
     items_total = F.when(F.col("_null_price") > 0, F.lit(None)).otherwise(to_cents(F.col("_items")))
     paid_flag = paid.withColumn("_has_payment", F.lit(True))
