@@ -195,17 +195,19 @@ def truncate_to_cents(value: Column) -> Column:
     return (cut / 100).cast(MONEY)
 
 
-def exact_median(df: DataFrame, value_col: str, tiebreak: Sequence[str] = ()) -> DataFrame:
+def exact_median(df: DataFrame, value_col: str, tiebreak: Sequence[str] = (),
+                 ranges: int | None = None) -> DataFrame:
     """One row, ``median``: the interpolated median of the non-NULL values.
 
     The two middle values are averaged exactly (decimals stay decimals). Only the
     ranges holding the middle positions are sorted. ``tiebreak`` columns make the
     sort key total so that a heavily repeated value is split across ranges.
-    NULL when there is no value.
+    NULL when there is no value. ``ranges`` overrides the number of ranges,
+    which otherwise follows the row count.
     """
     values = df.where(F.col(value_col).isNotNull()).select(value_col, *tiebreak)
     keys = [SortKey(value_col)] + [SortKey(c) for c in tiebreak]
-    plan = plan_ranges(values, keys)
+    plan = plan_ranges(values, keys, ranges=ranges)
     n = plan.total
     spark = df.sparkSession
     if n == 0:

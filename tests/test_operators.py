@@ -63,6 +63,17 @@ def test_exact_median_and_cut_toward_zero(spark, values):
     assert cut == Decimal("1.01")
 
 
+@pytest.mark.parametrize("ranges", [3, 25])
+@pytest.mark.parametrize("drop_one", [False, True])
+def test_median_over_many_ranges(values, ranges, drop_one):
+    # An odd and an even count, with the middle positions inside one range or across two.
+    data = values.where(~F.col("cid").eqNullSafe("id00001")) if drop_one else values
+    median = exact_median(data, "v", tiebreak=["cid"], ranges=ranges).first()["median"]
+    plain = [r["v"] for r in data.collect() if r["v"] is not None]
+    assert len(plain) % 2 == (1 if drop_one else 0)
+    assert median == statistics.median(plain)
+
+
 def test_median_of_nothing_is_null(spark):
     df = spark.createDataFrame([("a", None)], "cid string, v decimal(28,2)")
     assert exact_median(df, "v").first()["median"] is None
