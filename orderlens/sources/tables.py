@@ -54,15 +54,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
     return raw if schema is None else conform(raw, schema, name)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None,
+             infer: bool = False) -> DataFrame:
     """CSV with a header; values are read as text and cast by column name.
 
+    With no ``schema``, columns stay text unless ``infer`` asks Spark to infer
+    their types, which costs one extra pass over the files and may turn ids such
+    as ``01234`` into numbers; declared schemas are the default for that reason.
+
     Reading as text first keeps ids such as ``01234`` intact and drops a UTF-8
     byte-order mark from the header, whatever the column order in the file.
     """
     try:
         text = (spark.read.option("header", True).option("escape", '"')
-                .option("inferSchema", False).csv(path))
+                .option("inferSchema", infer and schema is None).csv(path))
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise MissingInputError(f"file not found: {path}") from exc

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.plans import history, jobs, merge, reports
-from orderlens.sources.tables import MissingInputError, load_raw_tables, read_table
+from orderlens.sources.tables import MissingInputError, load_raw_tables, read_csv, read_table
 from tests.oracle import assert_same
 
 
@@ -39,6 +39,19 @@ def test_csv_source_keeps_leading_zeros(spark, scratch):
     assert row["customer_id"] == "01234" and row["customer_zip_code_prefix"] == "01001"
 
 
+def test_csv_source_infers_types_only_when_asked(spark, scratch):
+    path = os.path.join(scratch, "amounts.csv")
+    with open(path, "w", encoding="utf-8") as handle:
+        # Made-up payment-like rows with a quoted comma and an empty value.
+        handle.write('order_id,n,amount,note\n"a1",3,10.5,"x, y"\n"a2",,2.25,\n')
+    text = read_csv(spark, path, None)
+    assert [f.dataType.simpleString() for f in text.schema.fields] == ["string"] * 4
+    typed = read_csv(spark, path, None, infer=True)
+    assert [f.dataType.simpleString() for f in typed.schema.fields] == ["string", "int", "double", "string"]
+    rows = sorted(map(tuple, typed.collect()))
+    assert rows == [("a1", 3, 10.5, "x, y"), ("a2", None, 2.25, None)]
+
+
 def test_report_export_round_trip(spark, sf001, scratch):
     t = {n: read_table(spark, sf001, n) for n in ("customers", "shop_orders", "payments")}
     out = os.path.join(scratch, "reports")
