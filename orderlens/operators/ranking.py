@@ -120,13 +120,16 @@ class RangePlan:
 
 
 def plan_ranges(df: DataFrame, keys: Sequence[SortKey], sum_col: str | None = None,
-                ranges: int | None = None) -> RangePlan:
+                ranges: int | None = None, materialized: bool = False) -> RangePlan:
     """Tag rows with a range id consistent with the order ``keys``.
 
     Runs a count and a bounded sample (two small actions) over a checkpointed
-    copy of ``df``; everything else stays lazy.
+    copy of ``df``; everything else stays lazy. ``materialized`` says that
+    ``df`` already reads from a checkpoint or table (through filters and
+    projections only), so re-reading it is cheap and it is not copied again.
     """
-    df = cut_lineage(df)
+    if not materialized:
+        df = cut_lineage(df)
     n = df.count()
     if ranges is None:
         ranges = max(1, min(MAX_RANGES, math.ceil(n / ROWS_PER_RANGE)))
@@ -196,18 +199,19 @@ def truncate_to_cents(value: Column) -> Column:
 
 
 def exact_median(df: DataFrame, value_col: str, tiebreak: Sequence[str] = (),
-                 ranges: int | None = None) -> DataFrame:
+                 ranges: int | None = None, materialized: bool = False) -> DataFrame:
     """One row, ``median``: the interpolated median of the non-NULL values.
 
     The two middle values are averaged exactly (decimals stay decimals). Only the
     ranges holding the middle positions are sorted. ``tiebreak`` columns make the
     sort key total so that a heavily repeated value is split across ranges.
     NULL when there is no value. ``ranges`` overrides the number of ranges,
-    which otherwise follows the row count.
+    which otherwise follows the row count; ``materialized`` is as in
+    ``plan_ranges``.
     """
     values = df.where(F.col(value_col).isNotNull()).select(value_col, *tiebreak)
     keys = [SortKey(value_col)] + [SortKey(c) for c in tiebreak]
-    plan = plan_ranges(values, keys, ranges=ranges)
+    plan = plan_ranges(values, keys, ranges=ranges, materialized=materialized)
     n = plan.total
     spark = df.sparkSession
     if n == 0:
