@@ -2,7 +2,8 @@
 
 For each month end M the segment table is computed from the orders purchased
 on or before M (their current versions) and written as the partition
-``as_of=M`` of a history table. Months already present are skipped, so a rerun
+``as_of=M`` of a history table. Current paid orders are computed and
+checkpointed once per run and filtered per month. Months already present are skipped, so a rerun
 after a stop resumes at the first month not written; ``rewrite`` forces given
 months to be recomputed and replaced. Each month is one write that replaces
 only its own partition.
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import month_ends
-from orderlens.plans.segments import segments_as_of
+from orderlens.plans.segments import paid_history, segments_from_paid
 
 
 def _written_months(spark, history_dir: str) -> set[dt.date]:
@@ -42,10 +43,11 @@ def append_monthly_segments(shop_orders: DataFrame, payments: DataFrame, history
     ends = month_ends(first_month, last_month)
     forced = set(rewrite)
     done = _written_months(spark, history_dir) - forced
-    for month_end in ends:
-        if month_end in done:
-            continue
-        table = segments_as_of(shop_orders, payments, month_end)
+    pending = [m for m in ends if m not in done]
+    # One pass over the feed and payments serves every pending month.
+    paid = paid_history(shop_orders, payments) if pending else None
+    for month_end in pending:
+        table = segments_from_paid(paid, month_end)
         (table.select("customer_id", "total_orders", "total_revenue", "action_segment")
          .withColumn("as_of", F.lit(month_end))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -46,7 +46,12 @@ STANDARD = "Standard - Engage"
 
 def customer_metrics(shop_orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Paid orders, revenue, and last and first paid purchase date per customer."""
-    return (paid_orders(shop_orders, payments).groupBy("customer_id")
+    return metrics_of_paid(paid_orders(shop_orders, payments))
+
+
+def metrics_of_paid(paid: DataFrame) -> DataFrame:
+    """Per-customer metrics from current paid orders (``customer_id, TS, paid``)."""
+    return (paid.groupBy("customer_id")
             .agg(F.count(F.lit(1)).alias("total_orders"),
                  to_cents(F.sum("paid"), via_thousandths=True).alias("total_revenue"),
                  F.max(TS).cast("date").alias("last_purchase_date"),
@@ -191,6 +196,22 @@ def segments_as_of(shop_orders: DataFrame, payments: DataFrame, as_of: dt.date)
     return segment_table(customer_metrics(orders, payments), as_of)
 
 
+def paid_history(shop_orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Current paid orders with their paid sum, checkpointed for several as-of dates.
+
+    The current version of an order does not depend on the as-of date (the date
+    filter applies after choosing it), so several dates can share one pass over
+    the feed and the payments.
+    """
+    return cut_lineage(paid_orders(shop_orders, payments))
+
+
+def segments_from_paid(paid: DataFrame, as_of: dt.date) -> DataFrame:
+    """``segments_as_of`` over ``paid_history``: orders purchased on or before ``as_of``."""
+    known = paid.where(F.col(TS).cast("date") <= as_date(as_of))
+    return segment_table(metrics_of_paid(known), as_of)
+
+
 def segment_transitions(shop_orders: DataFrame, payments: DataFrame,
                         as_of_from: dt.date, as_of_to: dt.date) -> DataFrame:
     """Customers per (segment at ``as_of_from``, segment at ``as_of_to``).
@@ -198,9 +219,10 @@ def segment_transitions(shop_orders: DataFrame, payments: DataFrame,
     ``from_segment`` is NULL for customers without a paid order at the earlier
     date. The NULL customer id is matched null-safely and counts as one customer.
     """
-    before = segments_as_of(shop_orders, payments, as_of_from) \
+    paid = paid_history(shop_orders, payments)
+    before = segments_from_paid(paid, as_of_from) \
         .select(F.col("customer_id").alias("_cid"), F.col("action_segment").alias("from_segment"))
-    after = segments_as_of(shop_orders, payments, as_of_to) \
+    after = segments_from_paid(paid, as_of_to) \
         .select("customer_id", F.col("action_segment").alias("to_segment"))
     moved = after.join(before, after["customer_id"].eqNullSafe(before["_cid"]), "left")
     return moved.groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers"))
