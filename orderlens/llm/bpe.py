@@ -1,19 +1,21 @@
 """Byte-level byte-pair encoding and decoding of whole texts.
 
-A pre-token's pairs wait in a queue with one bucket per merge rank. A two-level
-bitmap marks the buckets in use, so finding the lowest rank is two
-find-first-set steps however long the pre-token is. Merging relinks neighbours;
-entries whose pair has changed since are skipped when they surface.
+All words that a batch of texts brings in new are encoded together, as one long linked list
+of tokens with a gap after each pre-token. A queue holds the positions that can merge
+with their next token, in one bucket per merge rank. A two-level bitmap marks the buckets
+in use, so finding the lowest rank takes two find-first-set steps. A bucket's positions
+merge at once; those whose pair has changed since they were queued are skipped. The cost
+follows the number of merges, however long a single pre-token is.
 """
 
 from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterable, Iterator
-from heapq import heappop, heappush
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
@@ -24,11 +26,13 @@ from orderlens.llm.common import per_worker
 #: Splits a text into the pre-tokens that merges never cross.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
-#: Distinct words remembered per Python worker, and the longest one kept.
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 400_000, 64
+#: Distinct words that a Python worker remembers between batches.
+REMEMBERED_WORDS = 1_000_000
 _WORD_BITS = 8
 #: A blank after a non-blank always starts a new pre-token.
-_WORD_START = re.compile(r"(?<=\S) ")
+_WORD_START, _BLANK_RUN = re.compile(r"(?<=\S) "), re.compile(r"\s ")
+#: Ids travel between the steps as little-endian 32-bit integers.
+ID_BYTES = np.dtype("<i4")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -38,33 +42,36 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class RankQueue:
-    """Positions by merge rank; ``pop`` gives the leftmost one of the lowest rank."""
+    """Positions by merge rank; ``pop`` empties the bucket of the lowest rank in use."""
 
-    def __init__(self, size: int):
-        self.buckets: list[list[int]] = [[] for _ in range(size)]
-        self.words = [0] * ((size >> _WORD_BITS) + 1)
+    def __init__(self, ranks: int):
+        self.buckets: list[list[np.ndarray]] = [[] for _ in range(ranks)]
+        self.words = [0] * ((ranks >> _WORD_BITS) + 1)
         self.top = 0
 
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets[rank]
-        if not bucket:
-            word = rank >> _WORD_BITS
-            self.words[word] |= 1 << (rank & ((1 << _WORD_BITS) - 1))
-            self.top |= 1 << word
-        heappush(bucket, position)
-
-    def pop(self) -> tuple[int, int]:
+    def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        order = np.argsort(ranks, kind="stable")
+        ranks, positions = ranks[order], positions[order]
+        starts = np.flatnonzero(np.diff(ranks, prepend=-1))
+        edges = [*starts.tolist(), len(ranks)]
+        for i, rank in enumerate(ranks[starts].tolist()):
+            bucket = self.buckets[rank]
+            if not bucket:
+                word = rank >> _WORD_BITS
+                self.words[word] |= 1 << (rank & (1 << _WORD_BITS) - 1)
+                self.top |= 1 << word
+            bucket.append(positions[edges[i]:edges[i + 1]])
+
+    def pop(self) -> tuple[int, np.ndarray]:
         word = (self.top & -self.top).bit_length() - 1
         bits = self.words[word]
         low = bits & -bits
+        self.words[word] = bits ^ low
+        if bits == low:
+            self.top ^= 1 << word
         rank = (word << _WORD_BITS) + low.bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            self.words[word] = bits = bits ^ low
-            if not bits:
-                self.top ^= 1 << word
-        return rank, position
+        bucket, self.buckets[rank] = self.buckets[rank], []
+        return rank, np.unique(np.concatenate(bucket))
 
 
 class BytePairEncoder:
@@ -73,73 +80,113 @@ class BytePairEncoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
         self.pattern = regex.compile(pattern)
-        self.queue = RankQueue(max(ranks.values()) + 1)
-        self.after_blank = WordMemory(lambda word: self.encode_span(" " + word))
-
-    def encode_pretoken(self, data: bytes) -> list[int]:
-        """Ids of one pre-token: merge the lowest-ranked pair until none is left."""
-        ranks, queue, size = self.ranks, self.queue, len(data)
-        if data in ranks:
-            return [ranks[data]]
-        end = list(range(1, size + 1))
-        before = list(range(-1, size))
-        pair: list[int | None] = [None] * (size + 1)
-
-        def look(start: int, stop: int) -> None:
-            pair[start] = rank = ranks.get(data[start:stop])
-            if rank is not None:
-                queue.push(rank, start)
-
-        for i in range(size - 1):
-            look(i, i + 2)
+        #: Stands for no token and no merge.
+        self.none = none = max(ranks.values()) + 1
+        self.queue = RankQueue(none)
+        self.byte_ids = np.array([ranks.get(bytes([b]), none) for b in range(256)])
+        pairs = sorted((ranks[token[:i]] * (none + 1) + ranks[token[i:]], rank)
+                       for token, rank in ranks.items() for i in range(1, len(token))
+                       if token[:i] in ranks and token[i:] in ranks)
+        self.pair_keys, self.pair_ranks = np.array([*pairs, (1 << 62, none)]).T.copy()
+        # After some merges a pair of still lower rank can appear, which must go first.
+        # Their positions merge one at a time in each pre-token.
+        self.hasty = np.zeros(none + 1, bool)
+        for part in np.divmod(self.pair_keys[:-1], none + 1):
+            self.hasty[part[part > self.pair_ranks[:-1]]] = True
+
+    def merge_rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = left * (self.none + 1) + right
+        at = np.searchsorted(self.pair_keys, keys)
+        return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], self.none)
+
+    def merge(self, pretokens: list[bytes]) -> list[bytes]:
+        """Ids of each pre-token: always merge the leftmost pair of the lowest rank."""
+        if not pretokens:
+            return []
+        none, queue = self.none, self.queue
+        tokens = np.append(self.byte_ids[np.frombuffer(b"".join(pretokens), np.uint8)], none)
+        size = len(tokens) - 1
+        lengths = np.fromiter(map(len, pretokens), np.int64, len(pretokens))
+        stops = np.cumsum(lengths)
+        # The last place stands for whatever lies outside a pre-token.
+        after, before = np.arange(1, size + 2), np.arange(-1, size)
+        after[stops - 1] = after[size] = before[stops - lengths] = size
+        alive = np.ones(size, bool)
+        pair = self.merge_rank(tokens, tokens[after])
+        places = np.flatnonzero(pair < none)
+        queue.push(pair[places], places)
         while queue.top:
-            rank, left = queue.pop()
-            if pair[left] != rank:
-                continue
-            right = end[left]
-            end[left] = stop = end[right]
-            pair[right] = pair[left] = None
-            if stop < size:
-                before[stop] = left
-                look(left, end[stop])
-            if before[left] >= 0:
-                look(before[left], stop)
-        ids, at = [], 0
-        while at < size:
-            ids.append(ranks[data[at:end[at]]])
-            at = end[at]
-        return ids
-
-    def encode_span(self, text: str) -> tuple[int, ...]:
-        return tuple(chain.from_iterable(
-            self.encode_pretoken(part.encode()) for part in self.pattern.findall(text)))
-
-    def encode(self, text: str | None) -> list[int]:
-        """Ids of a whole text; a null text has none."""
-        return list(chain.from_iterable(by_word(text or "", self.encode_span, self.after_blank)))
-
-
-class WordMemory(dict):
-    """Remembers what ``encode`` returned for short words; forgets all when full."""
-
-    def __init__(self, encode):
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, word: str):
-        ids = self.encode(word)
-        if len(word) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-
-def by_word(text: str, first, after_blank: WordMemory) -> Iterable:
-    """Encode a text word by word: its first word by ``first``, the others, each
-    with the blank before it, from ``after_blank``."""
-    head, *words = _WORD_START.split(text)
-    return chain((first(head),), map(after_blank.__getitem__, words))
+            rank, at = queue.pop()
+            at = at[pair[at] == rank]
+            if self.hasty[rank] and len(at) > 1:
+                _, first = np.unique(np.searchsorted(stops, at, "right"), return_index=True)
+                later = np.delete(at, first)
+                if len(later):
+                    queue.push(np.full(len(later), rank), later)
+                at = at[first]
+            elif len(at) > 1:
+                # Of pairs that overlap, as in a row of equal letters, take every other.
+                chained = np.append(False, after[at[:-1]] == at[1:])
+                if chained.any():
+                    row = np.arange(len(at))
+                    at = at[(row - np.maximum.accumulate(np.where(chained, 0, row))) % 2 == 0]
+            gone = after[at]
+            alive[gone] = False
+            pair[gone] = none
+            tokens[at] = rank
+            after[at] = beyond = after[gone]
+            before[beyond] = at
+            changed = np.concatenate([at, before[at]])
+            pair[changed] = ranks = self.merge_rank(tokens[changed], tokens[after[changed]])
+            open_pairs = ranks < none
+            queue.push(ranks[open_pairs], changed[open_pairs])
+        ids = tokens[:-1][alive].astype(ID_BYTES).tobytes()
+        edges = [0, *(ID_BYTES.itemsize * np.cumsum(alive)[stops - 1]).tolist()]
+        return [ids[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)]
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word; a pre-token that is itself a token is not merged."""
+        parts = list(map(self.pattern.findall, words))
+        ids = {}
+        for part in set(chain.from_iterable(parts)):
+            rank = self.ranks.get(part.encode())
+            ids[part] = None if rank is None else rank.to_bytes(ID_BYTES.itemsize, "little")
+        unknown = [part for part, known in ids.items() if known is None]
+        ids.update(zip(unknown, self.merge([part.encode() for part in unknown]), strict=True))
+        return [b"".join(map(ids.__getitem__, word)) for word in parts]
+
+
+def split_words(text: str) -> list[str]:
+    """The text cut at each blank that surely starts a pre-token, without those blanks."""
+    return _WORD_START.split(text) if _BLANK_RUN.search(text) else text.split(" ")
+
+
+class WordMemory:
+    """Encodes texts word by word and remembers words between batches."""
+
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]]):
+        self.encode_words = encode_words
+        #: By word without the blank before it; a text's first word, which has none, in a tuple.
+        self.known: dict = {}
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each whole text; a null text has none."""
+        texts = [text or "" for text in texts]
+        words = set()
+        for text in texts:
+            first, *others = split_words(text)
+            words.update(others)
+            words.add((first,))
+        new = words - self.known.keys()
+        if len(self.known) + len(new) > REMEMBERED_WORDS:
+            self.known.clear()
+            new = words
+        new = list(new)
+        spelled = [word[0] if isinstance(word, tuple) else " " + word for word in new]
+        self.known.update(zip(new, self.encode_words(spelled), strict=True))
+        for text in texts:
+            first, *others = split_words(text)
+            yield np.frombuffer(self.known[first,] + b"".join(map(self.known.__getitem__, others)), ID_BYTES)
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
@@ -154,11 +201,13 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -
     schema = docs.select(*kept, F.array(F.lit(0)).alias("token_ids")).schema
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = per_worker("bpe", shared.value, BytePairEncoder)
+        memory = per_worker("bpe", shared.value, lambda r: WordMemory(BytePairEncoder(r).encode_words))
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.iloc[start:start + 500]
-                yield part[kept].assign(token_ids=[encoder.encode(t) for t in part[text]])
+            encoded = memory.encode(batch[text])
+            for start in range(0, len(batch), 1000):
+                part = batch.iloc[start:start + 1000]
+                ids = [next(encoded) for _ in range(len(part))]
+                yield part[kept].assign(token_ids=ids)
 
     return docs.select(*kept, text).mapInPandas(encode, schema)
 

@@ -29,11 +29,11 @@ from orderlens.llm.vectors import (
     with_key,
 )
 
-TREES = 8
+TREES = 16
 #: Rows the trees are fitted on, and the sampled rows a leaf holds.
-SAMPLE_ROWS, LEAF_ROWS = 20_000, 64
+SAMPLE_ROWS, LEAF_ROWS = 20_000, 128
 #: Leaves a query opens, over all trees together.
-LEAVES_OPENED = 64
+LEAVES_OPENED = 96
 
 
 @dataclass

@@ -11,6 +11,7 @@ length, not on the corpus. Pieces then find their place by rank within their len
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderlens.llm.bpe import WordMemory, by_word
+from orderlens.llm.bpe import WordMemory
 from orderlens.llm.common import per_worker, stored
 
 SEQUENCE_TOKENS = 1024
@@ -29,15 +30,17 @@ END_OF_DOCUMENT = 2
 FIT_ROUNDS = 600
 
 
-def word_encoder(tokenizer_json: str) -> tuple:
-    """Encoders of a text's first word and of words after a blank, for ``by_word``."""
+def word_memory(tokenizer_json: str) -> WordMemory:
+    """Encodes texts by the tokenizer, whose special tokens count as ordinary text."""
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
 
-    def encode(text: str) -> tuple[int, ...]:
-        return tuple(tokenizer.encode(text, add_special_tokens=False).ids)
+    def encode_words(words: list[str]) -> list[bytes]:
+        return [array("I", found.ids).tobytes()
+                for start in range(0, len(words), 10_000)
+                for found in tokenizer.encode_batch(words[start:start + 10_000], add_special_tokens=False)]
 
-    return encode, WordMemory(lambda word: encode(" " + word))
+    return WordMemory(encode_words)
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = SEQUENCE_TOKENS,
@@ -53,18 +56,17 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = SEQUENCE_
               + ", token_ids array<int>" * with_ids)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        first, after_blank = per_worker("packing", shared.value, word_encoder)
+        memory = per_worker("packing", shared.value, word_memory)
         chunk, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.doc_id, batch.text, strict=True):
-                words = by_word(text or "", first, after_blank)
-                ids = np.fromiter(chain(chain.from_iterable(words), (END_OF_DOCUMENT,)), "<u4")
+            for doc_id, ids in zip(batch.doc_id, memory.encode(batch.text), strict=True):
+                ids = np.append(ids, np.array([END_OF_DOCUMENT], ids.dtype))
                 start, stop = 0, (len(ids) - 1) % capacity + 1
                 for piece in range((len(ids) - 1) // capacity + 1):
                     part = ids[start:stop]
                     row = (doc_id, piece, start, len(part), zlib.crc32(part), chunk, seen[len(part)])
-                    rows.append((*row, part.astype(np.int32)) if with_ids else row)
+                    rows.append((*row, part) if with_ids else row)
                     seen[len(part)] += 1
                     start, stop = stop, stop + capacity
             names = [field.split()[0] for field in schema.split(", ")]

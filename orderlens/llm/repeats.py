@@ -250,3 +250,19 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                                    "removed": pa.array([r[1] for r in rows], kind)})
 
     return texts.join(repeated_runs(texts, window), "doc_id", "left").mapInArrow(cut, schema)
+
+
+def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``docs`` with repeated passages cut from ``text``, and ``n_chars``, if there, brought up to date.
+
+    A character goes if any of its bytes does. Documents stay, if need be with an empty text.
+    """
+    @F.pandas_udf("string")
+    def whole_characters(kept: pd.Series) -> pd.Series:
+        return pd.Series([bytes(k).decode("utf-8", "ignore") for k in kept], dtype=object)
+
+    texts = remove_repeats(docs, window).select("doc_id", whole_characters("kept").alias("text"))
+    found = docs.drop("text").join(texts, "doc_id")
+    if "n_chars" in docs.columns:
+        found = found.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return found.select(*docs.columns)

@@ -24,7 +24,7 @@ VOCABULARY = 300
 #: A word must occur in this many labelled documents to enter the vocabulary.
 LEAST_DOCUMENTS = 3
 FOLDS = 5
-RIDGE = 1.0
+RIDGE = 0.1
 THRESHOLD = 0.5
 
 #: English seed words that split documents labelled toxic into kinds.

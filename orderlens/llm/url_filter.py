@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 LABELLED_URLS = Path(__file__).with_name("labelled_urls.csv")
 NGRAMS = (3, 4, 5)
 HASH_BITS = 14
-RIDGE = 0.02
+RIDGE = 0.002
 THRESHOLD = 0.5
 
 
