@@ -34,7 +34,7 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def shuffle_buckets(spark: SparkSession, per_partition: int = 8) -> int:
+def shuffle_buckets(spark: SparkSession, per_partition: int = 4) -> int:
     """How many buckets to deal packed rows into; follows the cluster's shuffle width."""
     return per_partition * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
