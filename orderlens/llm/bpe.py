@@ -27,7 +27,9 @@ from orderlens.llm.common import per_worker
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 #: Distinct words that a Python worker remembers between batches.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 700_000
+#: New words that are encoded at a time.
+WORDS_AT_ONCE = 200_000
 _WORD_BITS = 8
 #: A blank after a non-blank always starts a new pre-token.
 _WORD_START, _BLANK_RUN = re.compile(r"(?<=\S) "), re.compile(r"\s ")
@@ -50,11 +52,13 @@ class RankQueue:
         self.top = 0
 
     def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
-        order = np.argsort(ranks, kind="stable")
+        if not len(ranks):
+            return
+        order = ranks.argsort()
         ranks, positions = ranks[order], positions[order]
-        starts = np.flatnonzero(np.diff(ranks, prepend=-1))
-        edges = [*starts.tolist(), len(ranks)]
-        for i, rank in enumerate(ranks[starts].tolist()):
+        starts = (ranks[1:] != ranks[:-1]).nonzero()[0] + 1
+        edges = [0, *starts.tolist(), len(ranks)]
+        for i, rank in enumerate([int(ranks[0]), *ranks[starts].tolist()]):
             bucket = self.buckets[rank]
             if not bucket:
                 word = rank >> _WORD_BITS
@@ -71,7 +75,9 @@ class RankQueue:
             self.top ^= 1 << word
         rank = (word << _WORD_BITS) + low.bit_length() - 1
         bucket, self.buckets[rank] = self.buckets[rank], []
-        return rank, np.unique(np.concatenate(bucket))
+        positions = np.concatenate(bucket)
+        positions.sort()
+        return rank, positions
 
 
 class BytePairEncoder:
@@ -109,15 +115,17 @@ class BytePairEncoder:
         lengths = np.fromiter(map(len, pretokens), np.int64, len(pretokens))
         stops = np.cumsum(lengths)
         # The last place stands for whatever lies outside a pre-token.
-        after, before = np.arange(1, size + 2), np.arange(-1, size)
+        after, before = np.arange(1, size + 2, dtype=np.int32), np.arange(-1, size, dtype=np.int32)
         after[stops - 1] = after[size] = before[stops - lengths] = size
         alive = np.ones(size, bool)
         pair = self.merge_rank(tokens, tokens[after])
-        places = np.flatnonzero(pair < none)
+        places = np.flatnonzero(pair < none).astype(np.int32)
         queue.push(pair[places], places)
         while queue.top:
             rank, at = queue.pop()
             at = at[pair[at] == rank]
+            if len(at) > 1:
+                at = at[np.append(True, at[1:] != at[:-1])]
             if self.hasty[rank] and len(at) > 1:
                 _, first = np.unique(np.searchsorted(stops, at, "right"), return_index=True)
                 later = np.delete(at, first)
@@ -182,8 +190,10 @@ class WordMemory:
             self.known.clear()
             new = words
         new = list(new)
-        spelled = [word[0] if isinstance(word, tuple) else " " + word for word in new]
-        self.known.update(zip(new, self.encode_words(spelled), strict=True))
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            part = new[start:start + WORDS_AT_ONCE]
+            spelled = [word[0] if isinstance(word, tuple) else " " + word for word in part]
+            self.known.update(zip(part, self.encode_words(spelled), strict=True))
         for text in texts:
             first, *others = split_words(text)
             yield np.frombuffer(self.known[first,] + b"".join(map(self.known.__getitem__, others)), ID_BYTES)
