@@ -27,9 +27,10 @@ from orderlens.llm.common import per_worker
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 #: Distinct words that a Python worker remembers between batches.
-REMEMBERED_WORDS = 700_000
-#: New words that are encoded at a time.
-WORDS_AT_ONCE = 200_000
+REMEMBERED_WORDS = 500_000
+#: Texts, and new words among them, that are encoded at a time.
+TEXTS_AT_ONCE = 2_500
+WORDS_AT_ONCE = 150_000
 _WORD_BITS = 8
 #: A blank after a non-blank always starts a new pre-token.
 _WORD_START, _BLANK_RUN = re.compile(r"(?<=\S) "), re.compile(r"\s ")
@@ -213,11 +214,9 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         memory = per_worker("bpe", shared.value, lambda r: WordMemory(BytePairEncoder(r).encode_words))
         for batch in batches:
-            encoded = memory.encode(batch[text])
-            for start in range(0, len(batch), 1000):
-                part = batch.iloc[start:start + 1000]
-                ids = [next(encoded) for _ in range(len(part))]
-                yield part[kept].assign(token_ids=ids)
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.iloc[start:start + TEXTS_AT_ONCE]
+                yield part[kept].assign(token_ids=list(memory.encode(part[text])))
 
     return docs.select(*kept, text).mapInPandas(encode, schema)
 
