@@ -10,8 +10,8 @@ length, not on the corpus. Pieces then find their place by rank within their len
 
 from __future__ import annotations
 
+import os
 import zlib
-from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderlens.llm.bpe import WordMemory
+from orderlens.llm.bpe import ID_BYTES, WordMemory
 from orderlens.llm.common import per_worker, stored
 
 SEQUENCE_TOKENS = 1024
@@ -32,13 +32,28 @@ FIT_ROUNDS = 600
 
 def word_memory(tokenizer_json: str) -> WordMemory:
     """Encodes texts by the tokenizer, whose special tokens count as ordinary text."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
+    blank = tokenizer.encode(" ", add_special_tokens=False).tokens[0]
+    starts_word = np.zeros(tokenizer.get_vocab_size(), bool)
+    starts_word[[i for token, i in tokenizer.get_vocab().items() if token.startswith(blank)]] = True
+
+    def encode(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_BYTES)
 
     def encode_words(words: list[str]) -> list[bytes]:
-        return [array("I", found.ids).tobytes()
-                for start in range(0, len(words), 10_000)
-                for found in tokenizer.encode_batch(words[start:start + 10_000], add_special_tokens=False)]
+        # Words that start with their only blank and end in no other space stay apart when
+        # they are joined, which saves a call for each.
+        apart = [w for w in words if w.rfind(" ") == 0 and not w[-1].isspace()]
+        found = {}
+        for at in range(0, len(apart), 1000):
+            some = apart[at:at + 1000]
+            ids = encode("".join(some))
+            edges = [*(ID_BYTES.itemsize * np.flatnonzero(starts_word[ids])).tolist(), ids.nbytes]
+            ids = ids.tobytes()
+            found.update((w, ids[a:b]) for w, a, b in zip(some, edges[:-1], edges[1:], strict=True))
+        return [found[w] if w in found else encode(w).tobytes() for w in words]
 
     return WordMemory(encode_words)
 
