@@ -5,7 +5,7 @@ the like are known by their tags and class names. An ``article`` or ``main`` ele
 names its own text. Pages without one keep what is theirs alone. For that, the token
 streams of all pages of a host are taken together. Their suffixes are ordered by the
 first ``REPEATED_TOKENS`` tokens, and runs that begin alike on ``REPEATED_PAGES``
-distinct pages are the site's boilerplate.
+distinct pages are the site's boilerplate. Blocks that such runs cover go.
 """
 
 from __future__ import annotations
@@ -110,15 +110,14 @@ def repeated_starts(tokens: DataFrame, pages: int = REPEATED_PAGES) -> DataFrame
 
 
 def own_blocks(blocks: list[str], starts: list[int]) -> list[str]:
-    """``blocks`` without the tokens that repeated windows cover."""
+    """``blocks`` without those that repeated windows cover from end to end."""
     covered = {at + i for at in starts for i in range(REPEATED_TOKENS)}
     kept, at = [], 0
     for block in blocks:
-        words = block.split(" ")
-        own = [word for i, word in enumerate(words, at) if i not in covered]
-        at += len(words)
-        if own:
-            kept.append(" ".join(own))
+        stop = at + block.count(" ") + 1
+        if not covered.issuperset(range(at, stop)):
+            kept.append(block)
+        at = stop
     return kept
 
 
