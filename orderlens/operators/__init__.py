@@ -6,7 +6,6 @@ from orderlens.operators.ranking import (
     bucket_of_rank,
     exact_median,
     global_rank,
-    ntile,
     truncate_to_cents,
 )
 from orderlens.operators.scalars import with_row
@@ -20,7 +19,6 @@ __all__ = [
     "exact_median",
     "global_rank",
     "latest_per_key",
-    "ntile",
     "truncate_to_cents",
     "with_row",
 ]

@@ -5,12 +5,11 @@ exact ``percentile`` aggregate holds every distinct value in one buffer. Both ar
 fine for thousands of rows and fatal for billions. This module ranks rows
 exactly with bounded per-task work:
 
-1. Freeze split points. A bounded sample of the sort keys is sorted and every
-   k-th key becomes a split. Splits only affect balance, never the answer.
-2. Each row gets a range id from a binary search over the splits, written as a
-   nested ``CASE`` so it stays inside whole-stage code generation. Splits are
-   taken over the full sort key (including the tie-breaker), so one very common
-   value is spread over several ranges instead of landing in one task.
+1. Spark range-partitions the rows on the full sort key, including the
+   tie-breaker, so one very common value is spread over several ranges instead of
+   landing in one task. The number of ranges follows the shuffle width.
+2. The rows are saved with their partition number as range id. Spark draws the
+   bounds from a sample; they only affect balance, never the answer.
 3. Rows per range are counted (a partial aggregate), and a running sum over that
    tiny table gives each range's offset. It is broadcast; its size is bounded by
    the number of ranges.
@@ -21,10 +20,8 @@ Medians only sort the one or two ranges that hold the middle positions.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,11 +30,6 @@ from pyspark.sql import types as T
 from orderlens.functions.money import MONEY
 from orderlens.session import cut_lineage
 
-# Target rows per range, and the most ranges (the CASE tree has this many leaves).
-ROWS_PER_RANGE = 2_000_000
-MAX_RANGES = 1024
-SAMPLE_PER_RANGE = 20
-
 
 @dataclass(frozen=True)
 class SortKey:
@@ -54,62 +46,6 @@ class SortKey:
         return c.asc_nulls_last() if self.nulls_last else c.asc_nulls_first()
 
 
-def _precedes_or_equal(key: SortKey, value: Any) -> tuple[Column, Column]:
-    """(row strictly before literal, row equal to literal) for one key; never NULL."""
-    c = F.col(key.column)
-    if value is None:
-        before = c.isNotNull() if key.nulls_last else F.lit(False)
-        return before, c.isNull()
-    lit = F.lit(value)
-    strictly = (c > lit) if key.descending else (c < lit)
-    if key.nulls_last:
-        before = c.isNotNull() & strictly
-    else:
-        before = c.isNull() | strictly
-    equal = c.isNotNull() & (c == lit)
-    return before, equal
-
-
-def _row_before(keys: Sequence[SortKey], split: Sequence[Any]) -> Column:
-    """Lexicographic 'row sorts strictly before the split' over all keys."""
-    result: Column | None = None
-    for key, value in reversed(list(zip(keys, split))):
-        before, equal = _precedes_or_equal(key, value)
-        result = before if result is None else (before | (equal & result))
-    return result if result is not None else F.lit(False)
-
-
-def _range_id(keys: Sequence[SortKey], splits: Sequence[Sequence[Any]]) -> Column:
-    """Number of splits at or before the row: a binary search as nested CASE."""
-
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(~_row_before(keys, splits[mid - 1]), build(mid, hi)).otherwise(build(lo, mid - 1))
-
-    return build(0, len(splits))
-
-
-def _choose_splits(df: DataFrame, keys: Sequence[SortKey], n: int, ranges: int) -> list[tuple]:
-    if ranges <= 1 or n == 0:
-        return []
-    want = ranges * SAMPLE_PER_RANGE
-    fraction = min(1.0, want / n)
-    cols = [k.column for k in keys]
-    sample = (df.select(*cols).sample(withReplacement=False, fraction=fraction, seed=17)
-              .orderBy(*[k.order() for k in keys]).collect())
-    if len(sample) < 2:
-        return []
-    step = len(sample) / ranges
-    picked: list[tuple] = []
-    for i in range(1, ranges):
-        row = tuple(sample[min(len(sample) - 1, int(i * step))])
-        if not picked or row != picked[-1]:
-            picked.append(row)
-    return picked
-
-
 @dataclass
 class RangePlan:
     """Rows tagged with a range id and the broadcastable per-range offsets."""
@@ -120,21 +56,16 @@ class RangePlan:
 
 
 def plan_ranges(df: DataFrame, keys: Sequence[SortKey], sum_col: str | None = None,
-                ranges: int | None = None, materialized: bool = False) -> RangePlan:
+                ranges: int | None = None) -> RangePlan:
     """Tag rows with a range id consistent with the order ``keys``.
 
-    Runs a count and a bounded sample (two small actions) over a checkpointed
-    copy of ``df``; everything else stays lazy. ``materialized`` says that
-    ``df`` already reads from a checkpoint or table (through filters and
-    projections only), so re-reading it is cheap and it is not copied again.
+    Saves the tagged rows and counts them; everything else stays lazy. ``ranges``
+    overrides the number of ranges.
     """
-    if not materialized:
-        df = cut_lineage(df)
-    n = df.count()
-    if ranges is None:
-        ranges = max(1, min(MAX_RANGES, math.ceil(n / ROWS_PER_RANGE)))
-    splits = _choose_splits(df, keys, n, ranges)
-    rows = df.withColumn("_range", _range_id(keys, splits) if splits else F.lit(0))
+    order = [k.order() for k in keys]
+    parted = df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
+    rows = cut_lineage(parted.withColumn("_range", F.spark_partition_id()))
+    n = rows.count()
     aggs = [F.count(F.lit(1)).alias("_range_rows")]
     if sum_col is not None:
         aggs.append(F.sum(sum_col).alias("_range_sum"))
@@ -185,12 +116,6 @@ def bucket_of_rank(rank: Column, total: int, buckets: int) -> Column:
             .otherwise(F.floor((rank - 1 - big) / q) + r + 1)).cast("long")
 
 
-def ntile(df: DataFrame, keys: Sequence[SortKey], buckets: int, bucket_col: str) -> DataFrame:
-    """Exact ``NTILE(buckets)`` over the order ``keys`` without a global window."""
-    ranked, total = global_rank(df, keys, rank_col="_rank")
-    return ranked.withColumn(bucket_col, bucket_of_rank(F.col("_rank"), total, buckets)).drop("_rank")
-
-
 def truncate_to_cents(value: Column) -> Column:
     """Cut a decimal toward zero to two places."""
     scaled = value * 100
@@ -199,19 +124,17 @@ def truncate_to_cents(value: Column) -> Column:
 
 
 def exact_median(df: DataFrame, value_col: str, tiebreak: Sequence[str] = (),
-                 ranges: int | None = None, materialized: bool = False) -> DataFrame:
+                 ranges: int | None = None) -> DataFrame:
     """One row, ``median``: the interpolated median of the non-NULL values.
 
     The two middle values are averaged exactly (decimals stay decimals). Only the
     ranges holding the middle positions are sorted. ``tiebreak`` columns make the
     sort key total so that a heavily repeated value is split across ranges.
-    NULL when there is no value. ``ranges`` overrides the number of ranges,
-    which otherwise follows the row count; ``materialized`` is as in
-    ``plan_ranges``.
+    NULL when there is no value. ``ranges`` is as in ``plan_ranges``.
     """
     values = df.where(F.col(value_col).isNotNull()).select(value_col, *tiebreak)
     keys = [SortKey(value_col)] + [SortKey(c) for c in tiebreak]
-    plan = plan_ranges(values, keys, ranges=ranges, materialized=materialized)
+    plan = plan_ranges(values, keys, ranges=ranges)
     n = plan.total
     spark = df.sparkSession
     if n == 0:

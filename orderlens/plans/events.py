@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.money import percent
 from orderlens.operators.dedupe import first_per_key
 from orderlens.operators.scalars import with_row
+from orderlens.session import cut_lineage
 
 STEPS = ("view", "click", "purchase")
 
@@ -36,10 +37,11 @@ def clean_events(events: DataFrame, need_type: bool = True) -> DataFrame:
 def clickstream_funnel(events: DataFrame) -> DataFrame:
     """``step, users, pct_of_previous`` for the ordered view, click, purchase funnel."""
     ev = clean_events(events).select("user_id", "ts", "event_type")
-    views = ev.where(F.col("event_type") == "view").groupBy("user_id").agg(F.min("ts").alias("t_view"))
-    clicks = (ev.where(F.col("event_type") == "click").join(views, "user_id")
-              .where(F.col("ts") >= F.col("t_view"))
-              .groupBy("user_id").agg(F.min("ts").alias("t_click")))
+    # Saved, so that the joins can split a very active user.
+    views = cut_lineage(ev.where(F.col("event_type") == "view").groupBy("user_id").agg(F.min("ts").alias("t_view")))
+    clicks = cut_lineage(ev.where(F.col("event_type") == "click").join(views, "user_id")
+                         .where(F.col("ts") >= F.col("t_view"))
+                         .groupBy("user_id").agg(F.min("ts").alias("t_click")))
     purchases = (ev.where(F.col("event_type") == "purchase").join(clicks, "user_id")
                  .where(F.col("ts") >= F.col("t_click"))
                  .select("user_id").distinct())
@@ -120,7 +122,8 @@ def ab_test_readout(events: DataFrame, experiment: str = "checkout", conversion_
     control, z and two-sided p-value (NULL for the control).
     """
     ev = clean_events(events).select("user_id", "ts", "event_type")
-    exposed = ev.where(F.col("event_type") == exposure_event).groupBy("user_id").agg(F.min("ts").alias("t0"))
+    exposed = cut_lineage(ev.where(F.col("event_type") == exposure_event)
+                          .groupBy("user_id").agg(F.min("ts").alias("t0")))
     converted = (ev.where(F.col("event_type") == conversion_event).join(exposed, "user_id")
                  .where(F.col("ts") >= F.col("t0")).select("user_id").distinct()
                  .withColumn("_conv", F.lit(1)))

@@ -4,7 +4,8 @@ Every function takes ``(spark, tables_dir)``, reads only the tables it needs
 with their declared schemas, and returns the result ``DataFrame`` unevaluated
 (jobs that must write tables, such as merges and streams, write them and
 return the written table). Parameters that the analyses expose keep their
-defaults here; ``DEFAULT_AS_OF`` fixes the reference date so reruns agree.
+defaults here; ``DEFAULT_AS_OF`` fixes the reference date so reruns agree. Pass ``as_of`` for newer
+data, and ``folder`` to resume or replace what an earlier run wrote there.
 """
 
 from __future__ import annotations
@@ -164,8 +165,8 @@ def customer_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _metrics(spark, tables_dir)
 
 
-def revenue_benchmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.revenue_benchmarks(_metrics(spark, tables_dir), DEFAULT_AS_OF)
+def revenue_benchmarks(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return segments.revenue_benchmarks(_metrics(spark, tables_dir), as_of)
 
 
 def customer_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,57 +177,59 @@ def spending_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.spending_tier(_metrics(spark, tables_dir))
 
 
-def engagement_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.engagement_status(_metrics(spark, tables_dir), DEFAULT_AS_OF)
+def engagement_status(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return segments.engagement_status(_metrics(spark, tables_dir), as_of)
 
 
-def action_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.action_segment(_metrics(spark, tables_dir), DEFAULT_AS_OF)
+def action_segment(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return segments.action_segment(_metrics(spark, tables_dir), as_of)
 
 
-def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return segments.customer_segments(_t(spark, tables_dir, "shop_orders"), _t(spark, tables_dir, "payments"),
-                                      DEFAULT_AS_OF)
+                                      as_of)
 
 
-def action_segment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.action_segment_counts(segments.segment_table(_metrics(spark, tables_dir), DEFAULT_AS_OF))
+def action_segment_counts(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return segments.action_segment_counts(segments.segment_table(_metrics(spark, tables_dir), as_of))
 
 
-def segment_revenue_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.segment_revenue_summary(segments.segment_table(_metrics(spark, tables_dir), DEFAULT_AS_OF))
+def segment_revenue_summary(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return segments.segment_revenue_summary(segments.segment_table(_metrics(spark, tables_dir), as_of))
 
 
-def segment_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def segment_transitions(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return segments.segment_transitions(_t(spark, tables_dir, "shop_orders"), _t(spark, tables_dir, "payments"),
-                                        TRANSITION_FROM, DEFAULT_AS_OF)
+                                        TRANSITION_FROM, as_of)
 
 
-def segments_monthly_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def segments_monthly_history(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     return history.append_monthly_segments(_t(spark, tables_dir, "shop_orders"), _t(spark, tables_dir, "payments"),
-                                           job_folder(spark, "segments_history"),
+                                           folder or job_folder(spark, "segments_history"),
                                            HISTORY_FIRST_MONTH, HISTORY_LAST_MONTH)
 
 
 # Data quality
 
-def orders_feed_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def orders_feed_validation(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     return quality.validate_orders_feed(_t(spark, tables_dir, "shop_orders"),
-                                        job_folder(spark, "orders_feed_validation"))
+                                        folder or job_folder(spark, "orders_feed_validation"))
 
 
-def payments_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def payments_validation(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     return quality.validate_payments(_t(spark, tables_dir, "payments"), _t(spark, tables_dir, "shop_orders"),
-                                     job_folder(spark, "payments_validation"))
+                                     folder or job_folder(spark, "payments_validation"))
 
 
-def order_items_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_items_validation(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     return quality.validate_order_items(_t(spark, tables_dir, "order_items"), _t(spark, tables_dir, "shop_orders"),
-                                        _t(spark, tables_dir, "products"), job_folder(spark, "order_items_validation"))
+                                        _t(spark, tables_dir, "products"),
+                                        folder or job_folder(spark, "order_items_validation"))
 
 
-def customers_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.customers_cleanup(_t(spark, tables_dir, "customers"), job_folder(spark, "customers_cleanup"))
+def customers_cleanup(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    return quality.customers_cleanup(_t(spark, tables_dir, "customers"),
+                                     folder or job_folder(spark, "customers_cleanup"))
 
 
 def orphan_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,12 +280,14 @@ def monthly_order_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Current-orders maintenance
 
-def orders_current_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return merge.upsert_current_orders(_t(spark, tables_dir, "shop_orders"), job_folder(spark, "orders_current"))
+def orders_current_upsert(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    return merge.upsert_current_orders(_t(spark, tables_dir, "shop_orders"),
+                                       folder or job_folder(spark, "orders_current"))
 
 
-def orders_daily_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return merge.apply_feed_by_day(_t(spark, tables_dir, "shop_orders"), job_folder(spark, "orders_by_day"))
+def orders_daily_merge(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    return merge.apply_feed_by_day(_t(spark, tables_dir, "shop_orders"),
+                                   folder or job_folder(spark, "orders_by_day"))
 
 
 # Loading, reports and SQL
@@ -291,14 +296,15 @@ def load_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw.load_raw_tables(spark, tables_dir)
 
 
-def report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_export(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                  folder: str | None = None) -> DataFrame:
     return reports.report_export(_t(spark, tables_dir, "customers"), _t(spark, tables_dir, "shop_orders"),
-                                 _t(spark, tables_dir, "payments"), job_folder(spark, "reports"), DEFAULT_AS_OF)
+                                 _t(spark, tables_dir, "payments"), folder or job_folder(spark, "reports"), as_of)
 
 
-def sql_runner(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sql_runner(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     tables = raw.read_tables(spark, tables_dir, reports.SQL_TABLES)
-    return reports.run_sql_analyses(spark, tables, DEFAULT_AS_OF, show=False)
+    return reports.run_sql_analyses(spark, tables, as_of)
 
 
 # Approximate answers and sampling
@@ -315,24 +321,24 @@ def approx_top_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_top_sellers(_t(spark, tables_dir, "order_items"))
 
 
-def segment_campaign_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sampling.campaign_sample(segments.segment_table(_metrics(spark, tables_dir), DEFAULT_AS_OF))
+def segment_campaign_sample(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return sampling.campaign_sample(segments.segment_table(_metrics(spark, tables_dir), as_of))
 
 
 # Models
 
-def churn_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def churn_propensity_model(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     return models.churn_propensity(_t(spark, tables_dir, "shop_orders"), _t(spark, tables_dir, "payments"),
-                                   CHURN_CUTOFF, model_dir=job_folder(spark, "churn_model"))
+                                   CHURN_CUTOFF, model_dir=folder or job_folder(spark, "churn_model"))
 
 
-def rfm_kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.rfm_kmeans(_metrics(spark, tables_dir), DEFAULT_AS_OF)
+def rfm_kmeans_segments(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return models.rfm_kmeans(_metrics(spark, tables_dir), as_of)
 
 
-def clv_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clv_forecast(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return models.clv_forecast(_t(spark, tables_dir, "shop_orders"), _t(spark, tables_dir, "payments"),
-                               DEFAULT_AS_OF)
+                               as_of)
 
 
 # Events

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators.dedupe import latest_per_key
+from orderlens.session import cut_lineage
 
 _VERSION_PREFIX = "version="
 
@@ -80,14 +81,15 @@ def _log(root: str) -> str:
     return f"{root.rstrip('/')}/log"
 
 
-def day_log(feed: DataFrame) -> DataFrame:
+def day_log(feed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Per ingestion day: rows read, orders first seen, orders seen before.
 
-    An order is inserted on the first day it appears in the feed and updated
-    on every later day it appears again.
+    An order is inserted on the first day it appears, in ``feed`` or in the days
+    already ``stored``, and updated on every later day it appears again.
     """
     dated = feed.select("order_id", F.col("ingested_at").cast("date").alias("ingest_date"))
-    first = dated.groupBy("order_id").agg(F.min("ingest_date").alias("_first"))
+    seen = dated if stored is None else dated.union(stored.select("order_id", "ingest_date"))
+    first = seen.groupBy("order_id").agg(F.min("ingest_date").alias("_first"))
     per_day_orders = dated.select("order_id", "ingest_date").distinct().join(first, "order_id")
     changes = per_day_orders.groupBy("ingest_date").agg(
         F.count_if(F.col("ingest_date") == F.col("_first")).alias("orders_inserted"),
@@ -102,6 +104,16 @@ def applied_days(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(_log(root)) if fs.exists(hlog) else None
 
 
+def _logged_days(spark: SparkSession, root: str) -> DataFrame | None:
+    """Stored rows of the days in the log; None before the first. Days whose run stopped
+    before logging them don't count."""
+    done = applied_days(spark, root)
+    if done is None:
+        return None
+    return spark.read.parquet(_days(root)).join(F.broadcast(done.select("ingest_date").distinct()),
+                                                "ingest_date", "left_semi")
+
+
 def apply_feed_by_day(feed: DataFrame, root: str) -> DataFrame:
     """Apply every ingestion day not yet in the log; return the whole log.
 
@@ -113,13 +125,13 @@ def apply_feed_by_day(feed: DataFrame, root: str) -> DataFrame:
     spark = feed.sparkSession
     dated = feed.withColumn("ingest_date", F.col("ingested_at").cast("date"))
     done = applied_days(spark, root)
-    log = day_log(feed)
     if done is not None:
         done_days = done.select("ingest_date").distinct()
         dated = dated.join(F.broadcast(done_days), "ingest_date", "left_anti")  # bounded by the calendar
-        log = log.join(F.broadcast(done_days), "ingest_date", "left_anti")
+    log = cut_lineage(day_log(dated.drop("ingest_date"), _logged_days(spark, root)))
     per_day = latest_per_key(dated, ["ingest_date", "order_id"], "ingested_at")
-    (per_day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Few files a day, and several tasks for a large one.
+    (per_day.hint("rebalance", "ingest_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("ingest_date").parquet(_days(root)))
     log.write.mode("append").parquet(_log(root))
     return spark.read.parquet(_log(root))
@@ -127,8 +139,7 @@ def apply_feed_by_day(feed: DataFrame, root: str) -> DataFrame:
 
 def current_from_days(spark: SparkSession, root: str) -> DataFrame:
     """The current-orders table: latest version per order over all applied days."""
-    days = spark.read.parquet(_days(root)).drop("ingest_date")
-    return latest_per_key(days, ["order_id"], "ingested_at")
+    return latest_per_key(_logged_days(spark, root).drop("ingest_date"), ["order_id"], "ingested_at")
 
 
 ORDERS_CURRENT_UPSERT_SQL = """

@@ -151,6 +151,8 @@ def rfm_kmeans(metrics: DataFrame, as_of: dt.date, k: int = 5, seed: int = 11,
         if step.where(F.col("_next") != F.col("cluster")).isEmpty():
             break
         assigned = step.withColumn("cluster", F.col("_next")).drop("_next")
+    else:
+        raise RuntimeError(f"clusters still change after {max_rounds} rounds")
     return assigned.select("customer_id", "recency_days", "frequency", "monetary_log",
                            F.col("cluster").cast("int").alias("cluster"))
 

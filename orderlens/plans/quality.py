@@ -97,7 +97,7 @@ def validate_payments(payments: DataFrame, shop_orders: DataFrame, out_dir: str)
 def validate_order_items(order_items: DataFrame, shop_orders: DataFrame, products: DataFrame,
                          out_dir: str) -> DataFrame:
     """Validate order lines against orders and products; return failing lines."""
-    known_products = products.select("product_id").distinct().withColumn("_known", F.lit(True))
+    known_products = products.select("product_id").withColumn("_known", F.lit(True))
     rows = (order_items.dropDuplicates()
             .join(known_products, "product_id", "left")
             .join(_feed_order_ids(shop_orders), "order_id", "left"))
@@ -190,7 +190,7 @@ def order_payment_reconciliation(shop_orders: DataFrame, payments: DataFrame,
     (keyed by order and line, or order and sequence) and its per-order sum run
     inside that one partitioning.
     """
-    orders = current_orders(shop_orders.select("order_id", "ingested_at")).select("order_id")
+    orders = shop_orders.select("order_id").distinct()
     lines = (distinct_lines(order_items, "price", "freight_value", by_order=True).groupBy("order_id")
              .agg(F.sum(F.col("price").cast("decimal(30,10)") + F.col("freight_value").cast("decimal(30,10)"))
                   .alias("_items"),

@@ -105,5 +105,5 @@ def run_sql_analyses(spark: SparkSession, tables: Mapping[str, DataFrame | None]
                 df.show(10, truncate=False)
             results.append((name, int(rows), None))
         except Exception as exc:  # reported per analysis; the others still run
-            results.append((name, None, f"{type(exc).__name__}: {exc}".splitlines()[0][:2000]))
+            results.append((name, None, f"{type(exc).__name__}: {exc}"))
     return spark.createDataFrame(results, RUNNER_SCHEMA)

@@ -19,6 +19,7 @@ from orderlens.functions.dates import day_offset, month_offset, month_start, wee
 from orderlens.functions.money import exact_sum, percent, to_cents
 from orderlens.operators.dedupe import current_orders
 from orderlens.plans.funnel import account_persons
+from orderlens.session import cut_lineage
 
 TS = "order_purchase_timestamp"
 
@@ -36,12 +37,12 @@ def customer_cohorts(shop_orders: DataFrame) -> DataFrame:
 def cohort_activity(shop_orders: DataFrame) -> DataFrame:
     """Each current order with its customer's cohort month and months since it.
 
-    Joins orders to the per-customer cohort on ``customer_id``. The cohort side
-    is one row per customer; a very active key is split by adaptive skew-join
-    handling rather than sent to one task.
+    Joins orders to the per-customer cohort on ``customer_id``. The cohorts are
+    saved first: Spark splits a very active customer only if both sides of a join come
+    straight from a shuffle, which an aggregate doesn't.
     """
     orders = _current(shop_orders).where(F.col("customer_id").isNotNull())
-    cohorts = orders.groupBy("customer_id").agg(month_start(F.min(TS)).alias("cohort_month"))
+    cohorts = cut_lineage(orders.groupBy("customer_id").agg(month_start(F.min(TS)).alias("cohort_month")))
     purchase_month = month_start(TS)
     return (orders.join(cohorts, "customer_id")
             .select("order_id", "customer_id", "cohort_month",

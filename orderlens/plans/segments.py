@@ -58,12 +58,10 @@ def metrics_of_paid(paid: DataFrame) -> DataFrame:
                  F.min(TS).cast("date").alias("first_purchase_date")))
 
 
-def benchmark_row(metrics: DataFrame, as_of: AsOf = None, materialized: bool = False) -> DataFrame:
+def benchmark_row(metrics: DataFrame, as_of: AsOf = None) -> DataFrame:
     """One row: median, exact revenue sum and count, mean, and both cutoffs.
-
-    ``materialized`` says ``metrics`` already reads from a checkpoint.
     """
-    median = exact_median(metrics, "total_revenue", tiebreak=["customer_id"], materialized=materialized) \
+    median = exact_median(metrics, "total_revenue", tiebreak=["customer_id"]) \
         .select(truncate_to_cents(F.col("median")).alias("median_revenue"))
     moments = metrics.agg(F.sum("total_revenue").alias("revenue_sum"),
                           F.count("total_revenue").alias("revenue_n"))
@@ -117,7 +115,7 @@ def with_benchmarks(metrics: DataFrame, as_of: AsOf = None) -> DataFrame:
     """Metrics with the one-row benchmarks attached as constants."""
     # Without a checkpoint folder the plan comes back unchanged and is not materialised.
     saved = cut_lineage(metrics)
-    return with_row(saved, benchmark_row(saved, as_of, materialized=saved is not metrics))
+    return with_row(saved, benchmark_row(saved, as_of))
 
 
 def customer_lifecycle(metrics: DataFrame, loyal_orders: int = 3) -> DataFrame:

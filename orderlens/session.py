@@ -7,6 +7,8 @@ shuffle partitions, splitting skewed join partitions), a UTC session zone so tha
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF: dict[str, str] = {
@@ -16,6 +18,7 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -52,11 +55,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Jobs call this before running several actions over one expensive input, so
     that a lost executor re-reads the checkpoint instead of recomputing the
-    joins. Without a configured folder the plan is returned unchanged, which is
-    still correct, only recomputed per action.
+    joins. Only local sessions may leave the folder unset.
     """
-    if checkpoint_dir(df.sparkSession) is None:
-        return df
+    spark = df.sparkSession
+    if checkpoint_dir(spark) is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="orderlens-"))
     return df.checkpoint(eager=True)
 
 
@@ -74,8 +79,6 @@ def output_root(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set orderlens.output.dir or spark.checkpoint.dir to a shared folder")
         # Local mode: the machine's own disk is the whole cluster's storage.
-        import tempfile
-
         base = tempfile.mkdtemp(prefix="orderlens-")
         spark.conf.set("orderlens.output.dir", base)
     return base.rstrip("/") + "/orderlens-output"

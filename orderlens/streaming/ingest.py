@@ -3,9 +3,9 @@
 Each micro-batch is split into clean and quarantined rows and written under
 ``out/batch=<id>/outcome=clean|quarantine`` in one write; a replayed batch
 overwrites its own folder, so restarts neither lose nor repeat rows. Exact
-repeats are removed by Spark's streaming deduplication: orders carry their
-arrival time, so that state is bounded by a watermark; payments have no time,
-so their key state lives in the state store (use the RocksDB provider at scale).
+repeats are removed by Spark's streaming deduplication, without a watermark: a
+row that is sent again or filled in weeks later still reaches a table. The keys
+seen live in the state store (use the RocksDB provider at scale).
 """
 
 from __future__ import annotations
@@ -18,13 +18,6 @@ from orderlens.functions.text import normalize_status
 from orderlens.plans.quality import order_feed_reason, payment_reason
 from orderlens.session import cut_lineage
 
-ARRIVAL = "_arrival"
-
-
-def with_arrival(orders: DataFrame, delay: str = "3 days") -> DataFrame:
-    """Add the arrival time as an event-time column with a watermark."""
-    return orders.withColumn(ARRIVAL, F.col("ingested_at").cast("timestamp")).withWatermark(ARRIVAL, delay)
-
 
 def _start(df: DataFrame, sink, checkpoint: str, trigger: dict | None, mode: str = "append") -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
@@ -38,10 +31,10 @@ def _write_outcomes(batch: DataFrame, out_dir: str, batch_id: int) -> None:
      .parquet(f"{out_dir.rstrip('/')}/batch={batch_id}"))
 
 
-def start_order_ingest(orders: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,
-                       delay: str = "3 days") -> StreamingQuery:
+def start_order_ingest(orders: DataFrame, out_dir: str, checkpoint: str,
+                       trigger: dict | None = None) -> StreamingQuery:
     """Validate arriving feed rows; clean rows get a trimmed, lower-case status."""
-    rows = with_arrival(orders, delay).dropDuplicates(["order_id", ARRIVAL]).drop(ARRIVAL)
+    rows = orders.dropDuplicates(["order_id", "ingested_at"])
     tagged = rows.withColumn("reason", order_feed_reason())
     tagged = tagged.withColumn(
         "order_status",

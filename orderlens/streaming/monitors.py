@@ -1,9 +1,7 @@
 """Arrival monitors on the order feed, as native stateful streaming aggregations.
 
-Arrival time (``ingested_at``) is the event time: the feed arrives in that
-order, so a watermark on it bounds the deduplication state. Purchase time is
-not used as event time because a few rows carry purchase times years in the
-future, which would push a purchase-time watermark past every real row.
+No watermark drops rows here: the monitors exist to count late ones, also those
+that arrive weeks out of order. The keys seen live in the state store.
 Aggregates run in update mode; each micro-batch's changed rows go to an update
 log keyed by batch id, and readers take the newest row per key.
 """
@@ -14,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlens.streaming.ingest import ARRIVAL, with_arrival
 from orderlens.streaming.state import read_latest_updates, write_updates
 
 TS = "order_purchase_timestamp"
@@ -36,16 +33,16 @@ def _start_updates(agg: DataFrame, out_dir: str, checkpoint: str, trigger: dict
 
 
 def start_late_arrivals(feed: DataFrame, out_dir: str, checkpoint: str, allowed_delay_days: int = 3,
-                        trigger: dict | None = None, watermark: str = "3 days") -> StreamingQuery:
+                        trigger: dict | None = None) -> StreamingQuery:
     """Per ingestion day: distinct rows, late rows, rows without a time, max delay."""
-    rows = with_arrival(feed, watermark).dropDuplicates(["order_id", ARRIVAL])
+    rows = feed.dropDuplicates(["order_id", "ingested_at"])
     delay = _delay_micros()
-    agg = rows.groupBy(F.window(ARRIVAL, "1 day").alias("day")).agg(
+    agg = rows.groupBy(F.to_date("ingested_at").alias("ingest_date")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(delay > allowed_delay_days * _MICROS_PER_DAY).alias("late_rows"),
         F.count_if(F.col(TS).isNull()).alias("null_time_rows"),
         (F.max(delay) / F.lit(float(_MICROS_PER_HOUR))).alias("max_delay_hours"))
-    out = agg.select(F.col("day.start").cast("date").alias("ingest_date"), "rows", "late_rows",
+    out = agg.select("ingest_date", "rows", "late_rows",
                      "null_time_rows", "max_delay_hours")
     return _start_updates(out, out_dir, checkpoint, trigger)
 
@@ -55,7 +52,7 @@ def late_arrivals_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_hourly_counts(feed: DataFrame, out_dir: str, checkpoint: str, max_delay_days: int = 2,
-                        trigger: dict | None = None, watermark: str = "3 days") -> tuple[StreamingQuery, StreamingQuery]:
+                        trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Orders per purchase hour from on-time rows, and dropped late rows per hour.
 
     Two queries: on-time orders are deduplicated per (order, hour) so each
@@ -67,7 +64,7 @@ def start_hourly_counts(feed: DataFrame, out_dir: str, checkpoint: str, max_dela
     on_time = _delay_micros() <= max_delay_days * _MICROS_PER_DAY
     orders = (rows.where(on_time).dropDuplicates(["order_id", "hour_start"])
               .groupBy("hour_start").agg(F.count(F.lit(1)).alias("orders")))
-    dropped = (with_arrival(rows.where(~on_time), watermark).dropDuplicates(["order_id", ARRIVAL])
+    dropped = (rows.where(~on_time).dropDuplicates(["order_id", "ingested_at"])
                .groupBy("hour_start").agg(F.count(F.lit(1)).alias("dropped_rows")))
     base = out_dir.rstrip("/")
     return (_start_updates(orders, f"{base}/on_time", f"{checkpoint.rstrip('/')}/on_time", trigger),
