@@ -29,7 +29,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 #: Distinct words that a Python worker remembers between batches.
 REMEMBERED_WORDS = 500_000
 #: Texts, and new words among them, that are encoded at a time.
-TEXTS_AT_ONCE = 2_500
+TEXTS_AT_ONCE = 2_000
 WORDS_AT_ONCE = 150_000
 _WORD_BITS = 8
 #: A blank after a non-blank always starts a new pre-token.

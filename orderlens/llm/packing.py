@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderlens.llm.bpe import ID_BYTES, WordMemory
+from orderlens.llm.bpe import ID_BYTES, TEXTS_AT_ONCE, WordMemory
 from orderlens.llm.common import per_worker, stored
 
 SEQUENCE_TOKENS = 1024
@@ -73,7 +73,9 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = SEQUENCE_
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         memory = per_worker("packing", shared.value, word_memory)
         chunk, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        for batch in batches:
+        parts = (batch.iloc[start:start + TEXTS_AT_ONCE] for batch in batches
+                 for start in range(0, len(batch), TEXTS_AT_ONCE))
+        for batch in parts:
             rows = []
             for doc_id, ids in zip(batch.doc_id, memory.encode(batch.text), strict=True):
                 ids = np.append(ids, np.array([END_OF_DOCUMENT], ids.dtype))
