@@ -27,7 +27,7 @@ from orderlens.llm.common import per_worker
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 #: Distinct words that a Python worker remembers between batches.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 #: Texts, and new words among them, that are encoded at a time.
 TEXTS_AT_ONCE = 2_000
 WORDS_AT_ONCE = 150_000
