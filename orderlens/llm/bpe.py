@@ -200,37 +200,53 @@ class WordMemory:
             yield np.frombuffer(self.known[first,] + b"".join(map(self.known.__getitem__, others)), ID_BYTES)
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
+def token_bytes(ranks: dict[bytes, int]) -> list[bytes]:
+    """The bytes of each token, by id."""
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
+
+
+def decode(ids: np.ndarray, tokens: list[bytes]) -> bytes:
+    """The bytes that ``ids`` stand for."""
+    return b"".join(map(tokens.__getitem__, ids.tolist()))
+
+
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text",
+                 with_decoded: bool = False) -> DataFrame:
     """``docs`` with ``token_ids`` in place of the text column.
 
     Null and empty texts give an empty array; text that looks like a special
     token is ordinary text. Other columns and repeated rows pass through. The rank table
-    (about a megabyte, whatever the corpus) is broadcast.
+    (about a megabyte, whatever the corpus) is broadcast. ``with_decoded`` adds the binary column
+    ``decoded``, made from the ids by the same worker, to prove that nothing was lost.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    kept = [c for c in docs.columns if c not in (text, "token_ids")]
-    schema = docs.select(*kept, F.array(F.lit(0)).alias("token_ids")).schema
+    kept = [c for c in docs.columns if c not in (text, "token_ids", *["decoded"] * with_decoded)]
+    made = [F.array(F.lit(0)).alias("token_ids"), *[F.lit(b"").alias("decoded")] * with_decoded]
+    schema = docs.select(*kept, *made).schema
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         memory = per_worker("bpe", shared.value, lambda r: WordMemory(BytePairEncoder(r).encode_words))
+        tokens = token_bytes(shared.value) if with_decoded else []
         for batch in batches:
             for start in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.iloc[start:start + TEXTS_AT_ONCE]
-                yield part[kept].assign(token_ids=list(memory.encode(part[text])))
+                encoded = part[kept].assign(token_ids=list(memory.encode(part[text])))
+                if with_decoded:
+                    encoded["decoded"] = [decode(ids, tokens) for ids in encoded.token_ids]
+                yield encoded
 
     return docs.select(*kept, text).mapInPandas(encode, schema)
 
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``encoded`` with a binary column ``decoded``: the bytes that ``token_ids`` stand for."""
-    tokens = [b""] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        tokens[rank] = token
-    shared = encoded.sparkSession.sparkContext.broadcast(tokens)
+    shared = encoded.sparkSession.sparkContext.broadcast(token_bytes(ranks))
 
     @F.pandas_udf("binary")
-    def decode(ids: pd.Series) -> pd.Series:
-        of = shared.value.__getitem__
-        return pd.Series([b"".join(map(of, x.tolist())) for x in ids], dtype=object)
+    def decoded(ids: pd.Series) -> pd.Series:
+        return pd.Series([decode(x, shared.value) for x in ids], dtype=object)
 
-    return encoded.withColumn("decoded", decode("token_ids"))
+    return encoded.withColumn("decoded", decoded("token_ids"))

@@ -43,7 +43,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every document, decode the ids, and return digests of both."""
     ranks = bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizers))
-    decoded = bpe.decode_ids(bpe.encode_texts(table(spark, folder, "documents", "doc_id", "text"), ranks), ranks)
+    decoded = bpe.encode_texts(table(spark, folder, "documents", "doc_id", "text"), ranks, with_decoded=True)
     listed = F.concat_ws(",", F.col("token_ids").cast("array<string>"))
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                           F.sha2(listed.cast("binary"), 256).alias("ids_sha256"),

@@ -52,6 +52,8 @@ def test_encoding_matches_the_reference_library_and_decodes_to_the_text(spark, o
         assert row.token_ids == known.encode_ordinary(text)
         assert bytes(row.decoded) == text.encode()
     assert bpe.encode_texts(odd.limit(0), ranks).count() == 0
+    at_once = bpe.encode_texts(odd, ranks, with_decoded=True).select("doc_id", "token_ids", "decoded").collect()
+    assert sorted(map(tuple, at_once)) == sorted((r.doc_id, r.token_ids, r.decoded) for r in rows)
 
 
 def brute_repeats(texts, window):
