@@ -150,3 +150,31 @@ def exact_median(df: DataFrame, value_col: str, tiebreak: Sequence[str] = (),
               .withColumn("_pos", F.col("_range_offset") + F.row_number().over(within))
               .where(F.col("_pos").isin(*targets)))
     return middle.agg((F.sum(value_col) / F.count(F.lit(1))).alias("median"))
+
+
+def group_medians(df: DataFrame, group: str, value: str, bin_width: int) -> DataFrame:
+    """``group, median``: the interpolated median of a whole-number column in each group.
+
+    Values are counted in bins of ``bin_width`` first. Only the bins that hold a group's middle
+    positions are then sorted, so no task ever holds a whole group. Groups without a
+    value have no row.
+    """
+    start = F.col(value) - F.pmod(F.col(value), F.lit(bin_width))
+    counted = cut_lineage(df.where(F.col(value).isNotNull()).groupBy(group, value)
+                          .agg(F.count(F.lit(1)).alias("_n")).withColumn("_bin", start))
+    bins = counted.groupBy(group, "_bin").agg(F.sum("_n").alias("_in_bin"))
+    whole = Window.partitionBy(group)
+    total, upto = F.sum("_in_bin").over(whole), F.sum("_in_bin").over(whole.orderBy("_bin"))
+    # Positions from 1: the two middle ones are the same when the count is odd.
+    middle = (bins.select(F.col(group).alias("_group"), F.col("_bin").alias("_middle_bin"), (upto - F.col("_in_bin")).alias("_before"),
+                          upto.alias("_upto"), F.floor((total + 1) / 2).alias("_low"), (F.floor(total / 2) + 1).alias("_high"))
+              .where((F.col("_before") < F.col("_high")) & (F.col("_upto") >= F.col("_low"))))
+    upto_value = F.col("_before") + F.sum("_n").over(Window.partitionBy(group, "_bin").orderBy(value))
+    same = F.col(group).eqNullSafe(F.col("_group")) & (F.col("_bin") == F.col("_middle_bin"))
+    ranked = counted.join(middle, same).withColumn("_end", upto_value)
+
+    def at(position: str) -> Column:
+        return F.max(F.when((F.col("_end") >= F.col(position)) & (F.col("_end") - F.col("_n") < F.col(position)),
+                            F.col(value)))
+
+    return ranked.groupBy(group).agg(((at("_low") + at("_high")) / 2).alias("median"))

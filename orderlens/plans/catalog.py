@@ -37,13 +37,17 @@ def product_categories(products: DataFrame, category_translation: DataFrame) ->
             .select("product_id", F.coalesce("_english", "_key", F.lit(UNKNOWN)).alias("category")))
 
 
+def with_category(lines: DataFrame, products: DataFrame, category_translation: DataFrame) -> DataFrame:
+    """``lines`` with the ``category`` of their product; 'unknown' for products not in the catalogue."""
+    return (lines.join(product_categories(products, category_translation), "product_id", "left")
+            .withColumn("category", F.coalesce("category", F.lit(UNKNOWN))))
+
+
 def category_revenue(order_items: DataFrame, products: DataFrame,
                      category_translation: DataFrame) -> DataFrame:
     """``category, orders, items, revenue, freight`` per English category."""
     lines = distinct_lines(order_items, "product_id", "price", "freight_value")
-    tagged = (lines.join(product_categories(products, category_translation), "product_id", "left")
-              .withColumn("category", F.coalesce("category", F.lit(UNKNOWN))))
-    return tagged.groupBy("category").agg(
+    return with_category(lines, products, category_translation).groupBy("category").agg(
         F.countDistinct("order_id").alias("orders"),
         F.count(F.lit(1)).alias("items"),
         money_sum("price").alias("revenue"),

@@ -1,4 +1,4 @@
-"""Point-in-time segment history, appended one month end at a time.
+"""Point-in-time histories, appended one month end at a time.
 
 For each month end M the segment table is computed from the orders purchased
 on or before M (their current versions) and written as the partition
@@ -14,14 +14,23 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.dates import month_ends
-from orderlens.plans.segments import paid_history, segments_from_paid
+from orderlens.functions.dates import month_ends, month_start
+from orderlens.functions.money import MONEY, exact_sum, percent, to_cents
+from orderlens.operators.dedupe import latest_per_key
+from orderlens.plans._sql import pct_sql
+from orderlens.plans.segments import paid_history, segments_from_paid, segments_monthly_history_sql
+from orderlens.session import cut_lineage
 
+TS = "order_purchase_timestamp"
+SEGMENTS_SCHEMA = ("customer_id string, total_orders long, total_revenue decimal(28,2), action_segment string, "
+                   "as_of date")
+FIGURES_SCHEMA = "purchase_month date, orders long, delivered_orders long, revenue decimal(28,2), known_at date"
 
-def _written_months(spark, history_dir: str) -> set[dt.date]:
+
+def _written_months(spark, history_dir: str, column: str = "as_of") -> set[dt.date]:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(history_dir)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -30,8 +39,8 @@ def _written_months(spark, history_dir: str) -> set[dt.date]:
     months = set()
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("as_of="):
-            months.add(dt.date.fromisoformat(name[len("as_of="):]))
+        if status.isDirectory() and name.startswith(f"{column}="):
+            months.add(dt.date.fromisoformat(name[len(column) + 1:]))
     return months
 
 
@@ -52,7 +61,100 @@ def append_monthly_segments(shop_orders: DataFrame, payments: DataFrame, history
          .withColumn("as_of", F.lit(month_end))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("as_of").parquet(history_dir))
-    history = spark.read.parquet(history_dir)
+    history = spark.read.schema(SEGMENTS_SCHEMA).parquet(history_dir)
     return (history.where(F.col("as_of").isin(*ends))
             .select(F.col("as_of").cast("date").alias("as_of"), "customer_id", "total_orders",
                     "total_revenue", "action_segment"))
+
+
+def segment_revenue_shares(history: DataFrame) -> DataFrame:
+    """Customers, revenue and revenue share per month end and action segment."""
+    per = history.groupBy("as_of", "action_segment").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("total_revenue").cast(MONEY).alias("total_revenue"))
+    whole = F.sum("total_revenue").over(Window.partitionBy("as_of"))
+    return per.withColumn("pct_of_total_revenue", percent(F.col("total_revenue"), whole))
+
+
+def _figure_changes(shop_orders: DataFrame, payments: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """What changes in the monthly figures at each month end, per purchase month.
+
+    An order's version counts from the first month end that knows it until the one that knows a
+    newer version. Payments count with it once they are known too. The result has one row
+    per pair of months, so every report is a sum over a small table.
+    """
+    feed = shop_orders.select("order_id", "order_status", TS, "ingested_at",
+                              F.last_day("ingested_at").alias("known_from"))
+    newer = F.lead("known_from").over(Window.partitionBy("order_id").orderBy("known_from"))
+    versions = cut_lineage(
+        latest_per_key(feed, ["order_id", "known_from"], "ingested_at").withColumn("known_until", newer)
+        .where(F.col(TS).isNotNull())
+        .select("order_id", "known_from", "known_until", month_start(TS).alias("purchase_month"),
+                F.coalesce(F.col("order_status") == "delivered", F.lit(False)).cast("long").alias("delivered")))
+    arrived = arrivals.groupBy("order_id", "payment_sequential").agg(F.min("received_at").alias("received_at"))
+    paid = (payments.join(arrived, ["order_id", "payment_sequential"])
+            .groupBy("order_id", F.last_day("received_at").alias("paid_from"))
+            .agg(exact_sum("payment_value").alias("paid"), F.count("payment_value").alias("amounts")))
+    paid_from = F.greatest("known_from", "paid_from")
+    paid_versions = (versions.join(paid, "order_id").withColumn("known_from", paid_from)
+                     .where(F.col("known_until").isNull() | (F.col("known_from") < F.col("known_until"))))
+
+    def changes(rows: DataFrame, *values: str) -> DataFrame:
+        """Each row's values at its start, and their opposites at its end."""
+        ends = F.explode(F.array(F.struct(F.col("known_from").alias("at"), F.lit(1).alias("sign")),
+                                 F.struct(F.col("known_until").alias("at"), F.lit(-1).alias("sign"))))
+        return (rows.select("purchase_month", *values, ends.alias("end")).where(F.col("end.at").isNotNull())
+                .groupBy("purchase_month", F.col("end.at").alias("at"))
+                .agg(*[F.sum(F.col(v) * F.col("end.sign")).alias(v) for v in values]))
+
+    counted = changes(versions.withColumn("orders", F.lit(1).cast("long")), "orders", "delivered")
+    return cut_lineage(counted.unionByName(changes(paid_versions, "paid", "amounts"), allowMissingColumns=True))
+
+
+def append_monthly_figures(shop_orders: DataFrame, payments: DataFrame, arrivals: DataFrame, folder: str,
+                           first_month: dt.date, last_month: dt.date, rewrite: Iterable[dt.date] = ()) -> DataFrame:
+    """Monthly orders and revenue as each month end's report would have shown them.
+
+    Month ends already in ``folder`` are kept, except those in ``rewrite``, so a run after a
+    stop goes on at the first month not written.
+    """
+    ends = month_ends(first_month, last_month)
+    done = _written_months(shop_orders.sparkSession, folder, "known_at") - set(rewrite)
+    pending = [month for month in ends if month not in done]
+    changes = _figure_changes(shop_orders, payments, arrivals) if pending else None
+    for month_end in pending:
+        (changes.where(F.col("at") <= F.lit(month_end)).groupBy("purchase_month")
+         .agg(F.sum("orders").alias("orders"), F.sum("delivered").alias("delivered_orders"),
+              F.when(F.sum("amounts") > 0, to_cents(F.sum("paid"))).alias("revenue"))
+         .where(F.col("orders") > 0).withColumn("known_at", F.lit(month_end)).coalesce(1)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("known_at").parquet(folder))
+    return (shop_orders.sparkSession.read.schema(FIGURES_SCHEMA).parquet(folder).where(F.col("known_at").isin(*ends))
+            .select("known_at", "purchase_month", "orders", "delivered_orders", "revenue"))
+
+
+def segment_revenue_shares_sql(month_end_dates) -> str:
+    return f"""WITH h AS ({segments_monthly_history_sql(month_end_dates)}), s AS (
+  SELECT as_of, action_segment, count(*) AS customers, sum(total_revenue) AS revenue FROM h GROUP BY 1, 2
+), t AS (SELECT *, sum(revenue) OVER (PARTITION BY as_of) AS whole FROM s)
+SELECT as_of, action_segment, customers::BIGINT AS customers, revenue::DECIMAL(28,2) AS total_revenue,
+       {pct_sql("revenue", "whole", 100)} AS pct_of_total_revenue
+FROM t
+"""
+
+
+def monthly_figures_sql(month_end_dates) -> str:
+    ends = ", ".join(f"(DATE '{day.isoformat()}')" for day in month_end_dates)
+    return f"""WITH e AS (SELECT * FROM (VALUES {ends}) t(m)), v AS (
+  SELECT * FROM (
+    SELECT m, o.*, row_number() OVER (PARTITION BY m, order_id ORDER BY ingested_at DESC) AS rn
+    FROM shop_orders o JOIN e ON o.ingested_at::DATE <= m) WHERE rn = 1 AND order_purchase_timestamp IS NOT NULL
+), a AS (SELECT order_id, payment_sequential, min(received_at)::DATE AS d FROM payment_arrivals GROUP BY 1, 2
+), p AS (
+  SELECT m, order_id, sum(payment_value::DECIMAL(30,10)) AS paid
+  FROM payments JOIN a USING (order_id, payment_sequential) JOIN e ON a.d <= m GROUP BY 1, 2
+)
+SELECT v.m AS known_at, date_trunc('month', order_purchase_timestamp)::DATE AS purchase_month,
+       count(*)::BIGINT AS orders, (count(*) FILTER (WHERE order_status = 'delivered'))::BIGINT AS delivered_orders,
+       round(sum(paid), 2)::DECIMAL(28,2) AS revenue
+FROM v LEFT JOIN p USING (m, order_id) GROUP BY 1, 2
+"""

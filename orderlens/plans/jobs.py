@@ -21,8 +21,10 @@ from orderlens.plans import (
     events,
     funnel,
     history,
+    journeys,
     merge,
     models,
+    order_facts,
     quality,
     reports,
     retention,
@@ -41,6 +43,9 @@ TRANSITION_FROM = dt.date(2023, 6, 30)
 # Month range of the point-in-time segment history.
 HISTORY_FIRST_MONTH = dt.date(2023, 1, 1)
 HISTORY_LAST_MONTH = dt.date(2023, 12, 1)
+# Month ranges of the revenue share history and of the figures as they were known.
+SHARES_FIRST_MONTH, SHARES_LAST_MONTH = dt.date(2021, 1, 1), dt.date(2023, 12, 1)
+FIGURES_FIRST_MONTH, FIGURES_LAST_MONTH = dt.date(2021, 1, 1), dt.date(2024, 3, 1)
 # Cutoff of the churn model: the label window (90 days) ends inside the history.
 CHURN_CUTOFF = dt.date(2023, 9, 30)
 
@@ -209,6 +214,60 @@ def segments_monthly_history(spark: SparkSession, tables_dir: str, folder: str |
                                            HISTORY_FIRST_MONTH, HISTORY_LAST_MONTH)
 
 
+def segment_revenue_share_history(spark: SparkSession, tables_dir: str, first_month: dt.date = SHARES_FIRST_MONTH,
+                                  last_month: dt.date = SHARES_LAST_MONTH, folder: str | None = None) -> DataFrame:
+    return history.segment_revenue_shares(history.append_monthly_segments(
+        _t(spark, tables_dir, "shop_orders"), _t(spark, tables_dir, "payments"),
+        folder or job_folder(spark, "segments_history"), first_month, last_month))
+
+
+def monthly_figures_as_known(spark: SparkSession, tables_dir: str, first_month: dt.date = FIGURES_FIRST_MONTH,
+                             last_month: dt.date = FIGURES_LAST_MONTH, folder: str | None = None) -> DataFrame:
+    return history.append_monthly_figures(
+        _t(spark, tables_dir, "shop_orders"), _t(spark, tables_dir, "payments"),
+        _t(spark, tables_dir, "payment_arrivals"), folder or job_folder(spark, "monthly_figures"),
+        first_month, last_month)
+
+
+# Orders and customers across all tables
+
+def order_fact_table(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    return order_facts.order_fact_table(
+        _t(spark, tables_dir, "shop_orders"), _t(spark, tables_dir, "customers"), _t(spark, tables_dir, "order_items"),
+        _t(spark, tables_dir, "products"), _t(spark, tables_dir, "category_translation"),
+        _t(spark, tables_dir, "payments"), folder or job_folder(spark, "order_facts"))
+
+
+def customer_profiles(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return order_facts.customer_profiles(
+        _t(spark, tables_dir, "customers"), _t(spark, tables_dir, "shop_orders"), _t(spark, tables_dir, "payments"),
+        _t(spark, tables_dir, "order_items"), _t(spark, tables_dir, "products"),
+        _t(spark, tables_dir, "category_translation"), as_of)
+
+
+def category_cross_sell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return order_facts.category_cross_sell(
+        _t(spark, tables_dir, "shop_orders"), _t(spark, tables_dir, "order_items"), _t(spark, tables_dir, "products"),
+        _t(spark, tables_dir, "category_translation"))
+
+
+def delivery_delay_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return order_facts.delivery_delay_by_month(_t(spark, tables_dir, "shop_orders"))
+
+
+def signup_conversion_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.signup_conversion_by_cohort(_t(spark, tables_dir, "signups"), _t(spark, tables_dir, "shop_orders"))
+
+
+def repeat_purchase_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.repeat_purchase_gap(_t(spark, tables_dir, "shop_orders"), _t(spark, tables_dir, "payments"))
+
+
+def experiment_order_readout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.experiment_order_readout(_t(spark, tables_dir, "experiment_assignments"),
+                                             _t(spark, tables_dir, "shop_orders"))
+
+
 # Data quality
 
 def orders_feed_validation(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:

@@ -83,6 +83,17 @@ EVENTS = _schema(
     ("props", _S),
 )
 
+SIGNUPS = _schema(("customer_id", _S), ("registered_at", _TS))
+
+PAYMENT_ARRIVALS = _schema(("order_id", _S), ("payment_sequential", _I), ("received_at", _TS))
+
+EXPERIMENT_ASSIGNMENTS = _schema(
+    ("experiment_id", _S),
+    ("customer_id", _S),
+    ("variant", _S),
+    ("assigned_at", _TS),
+)
+
 RAW_TABLES: dict[str, T.StructType] = {
     "customers": CUSTOMERS,
     "shop_orders": SHOP_ORDERS,
@@ -92,4 +103,10 @@ RAW_TABLES: dict[str, T.StructType] = {
     "category_translation": CATEGORY_TRANSLATION,
 }
 
-ALL_TABLES: dict[str, T.StructType] = {**RAW_TABLES, "events": EVENTS}
+ALL_TABLES: dict[str, T.StructType] = {
+    **RAW_TABLES,
+    "events": EVENTS,
+    "signups": SIGNUPS,
+    "payment_arrivals": PAYMENT_ARRIVALS,
+    "experiment_assignments": EXPERIMENT_ASSIGNMENTS,
+}

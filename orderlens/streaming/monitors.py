@@ -24,7 +24,7 @@ def _delay_micros() -> F.Column:
     return F.timestamp_diff("MICROSECOND", F.col(TS), F.col("ingested_at"))
 
 
-def _start_updates(agg: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def start_updates(agg: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return (agg.writeStream.outputMode("update")
             .foreachBatch(lambda batch, batch_id: write_updates(batch, out_dir, batch_id))
             .option("checkpointLocation", checkpoint)
@@ -44,7 +44,7 @@ def start_late_arrivals(feed: DataFrame, out_dir: str, checkpoint: str, allowed_
         (F.max(delay) / F.lit(float(_MICROS_PER_HOUR))).alias("max_delay_hours"))
     out = agg.select("ingest_date", "rows", "late_rows",
                      "null_time_rows", "max_delay_hours")
-    return _start_updates(out, out_dir, checkpoint, trigger)
+    return start_updates(out, out_dir, checkpoint, trigger)
 
 
 def late_arrivals_result(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -67,8 +67,8 @@ def start_hourly_counts(feed: DataFrame, out_dir: str, checkpoint: str, max_dela
     dropped = (rows.where(~on_time).dropDuplicates(["order_id", "ingested_at"])
                .groupBy("hour_start").agg(F.count(F.lit(1)).alias("dropped_rows")))
     base = out_dir.rstrip("/")
-    return (_start_updates(orders, f"{base}/on_time", f"{checkpoint.rstrip('/')}/on_time", trigger),
-            _start_updates(dropped, f"{base}/dropped", f"{checkpoint.rstrip('/')}/dropped", trigger))
+    return (start_updates(orders, f"{base}/on_time", f"{checkpoint.rstrip('/')}/on_time", trigger),
+            start_updates(dropped, f"{base}/dropped", f"{checkpoint.rstrip('/')}/dropped", trigger))
 
 
 def hourly_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:

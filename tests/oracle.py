@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("customers", "shop_orders", "payments", "order_items", "products",
-          "category_translation", "events")
+          "category_translation", "events", "signups", "payment_arrivals", "experiment_assignments")
 
 
 def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -33,7 +33,7 @@ def _norm(value):
         return value.normalize() if value == value else value
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
-    return value
+    return tuple(value) if isinstance(value, list) else value
 
 
 def _key(row):

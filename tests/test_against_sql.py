@@ -4,8 +4,21 @@ from __future__ import annotations
 
 import pytest
 
-from orderlens.plans import activity, catalog, funnel, jobs, merge, quality, retention, revenue, segments
 from orderlens.functions.dates import month_ends
+from orderlens.plans import (
+    activity,
+    catalog,
+    funnel,
+    history,
+    jobs,
+    journeys,
+    merge,
+    order_facts,
+    quality,
+    retention,
+    revenue,
+    segments,
+)
 from tests.oracle import assert_same
 
 AS_OF = jobs.DEFAULT_AS_OF.isoformat()
@@ -63,6 +76,17 @@ CASES = {
                             segments.segment_transitions_sql(jobs.TRANSITION_FROM, jobs.DEFAULT_AS_OF)),
     "segments_monthly_history": (jobs.segments_monthly_history, segments.segments_monthly_history_sql(
         month_ends(jobs.HISTORY_FIRST_MONTH, jobs.HISTORY_LAST_MONTH))),
+    "order_fact_table": (jobs.order_fact_table, order_facts.ORDER_FACT_TABLE_SQL),
+    "customer_profiles": (jobs.customer_profiles, order_facts.CUSTOMER_PROFILES_SQL.replace(
+        "{segments}", segments.CUSTOMER_SEGMENTS_SQL)),
+    "category_cross_sell": (jobs.category_cross_sell, order_facts.CATEGORY_CROSS_SELL_SQL),
+    "delivery_delay_by_month": (jobs.delivery_delay_by_month, order_facts.DELIVERY_DELAY_BY_MONTH_SQL),
+    "signup_conversion_by_cohort": (jobs.signup_conversion_by_cohort, journeys.SIGNUP_CONVERSION_BY_COHORT_SQL),
+    "repeat_purchase_gap": (jobs.repeat_purchase_gap, journeys.REPEAT_PURCHASE_GAP_SQL),
+    "segment_revenue_share_history": (jobs.segment_revenue_share_history, history.segment_revenue_shares_sql(
+        month_ends(jobs.SHARES_FIRST_MONTH, jobs.SHARES_LAST_MONTH))),
+    "monthly_figures_as_known": (jobs.monthly_figures_as_known, history.monthly_figures_sql(
+        month_ends(jobs.FIGURES_FIRST_MONTH, jobs.FIGURES_LAST_MONTH))),
 }
 
 
