@@ -110,17 +110,44 @@ def _sq_dist(a: list[Column], b: list[Column]) -> Column:
     return total
 
 
-def rfm_kmeans(metrics: DataFrame, as_of: dt.date, k: int = 5, seed: int = 11,
-               max_rounds: int = 100) -> DataFrame:
+def nearest_cluster(point: list[Column], centres: list[list[float]]) -> tuple[Column, Column]:
+    """Number of the centre nearest to ``point`` (the smallest of equal ones), and its squared distance."""
+    distances = [_sq_dist(point, [F.lit(float(v)) for v in centre]) for centre in centres]
+    nearest = F.array_min(F.array(*distances))
+    return (F.array_position(F.array(*distances), nearest) - 1).cast("int"), nearest
+
+
+def settle_clusters(points: DataFrame, columns: list[str], centres: list[list[float]], k: int,
+                    max_rounds: int = 1000) -> DataFrame:
+    """``points`` with ``cluster``: each is nearest to the mean of its own cluster.
+
+    Only the k centres travel between rounds; a round is one aggregate over the points. An empty
+    cluster starts again at a point far from its centre, so k clusters come out unless there
+    are fewer different points. Raises when ``max_rounds`` don't suffice.
+    """
+    point = [F.col(c) for c in columns]
+    for _ in range(max_rounds):
+        cluster, distance = nearest_cluster(point, centres)
+        tagged = points.withColumn("cluster", cluster)
+        found = (tagged.withColumn("_distance", distance).groupBy("cluster")
+                 .agg(F.array(*[F.avg(c) for c in columns]).alias("mean"), F.max("_distance").alias("reach"),
+                      F.max_by(F.array(*point), "_distance").alias("farthest")).orderBy("cluster").collect())
+        means = [row.mean for row in found]
+        far = sorted((row for row in found if row.reach > 0), key=lambda row: -row.reach)
+        fresh = [row.farthest for row in far[:k - len(means)]]
+        moved = len(means) < len(centres) or any(
+            abs(a - b) > 1e-12 for mean, centre in zip(means, centres, strict=True) for a, b in zip(mean, centre, strict=True))
+        if not moved and not fresh:
+            return tagged
+        centres = means + fresh
+    raise RuntimeError(f"clusters still change after {max_rounds} rounds")
+
+
+def rfm_kmeans(metrics: DataFrame, as_of: dt.date, k: int = 5, seed: int = 11) -> DataFrame:
     """Cluster paying customers by standardised recency, frequency and log spend.
 
-    Spark ML's k-means (k-means|| start) gives the initial centres. Lloyd rounds
-    then continue in DataFrames until no customer changes cluster, so the
-    result is a fixed point: every customer is nearest to its own cluster's
-    mean. Each round is one aggregate of at most k rows, whose centres become
-    literals in a projection over the points: no join and no shuffle of points.
-    Ties go to the smaller cluster id; a customer moves only when another centre
-    is nearer than its own.
+    Spark ML's k-means gives the first centres; ``settle_clusters`` goes on until every
+    customer is nearest to its own cluster's mean. No customers give no rows.
     """
     base = metrics.where(F.col("total_revenue").isNotNull() & F.col("last_purchase_date").isNotNull()).select(
         "customer_id",
@@ -132,29 +159,13 @@ def rfm_kmeans(metrics: DataFrame, as_of: dt.date, k: int = 5, seed: int = 11,
     z = [F.coalesce(F.try_divide(F.col(c) - F.col(f"m_{c}"), F.col(f"s_{c}")), F.lit(0.0)).alias(f"z_{c}")
          for c in cols]
     points = cut_lineage(with_row(base, stats).select("customer_id", *cols, *z))
+    if points.isEmpty():
+        return points.select("customer_id", *cols, F.lit(0).alias("cluster"))
     zcols = [f"z_{c}" for c in cols]
-    model = KMeans(k=k, seed=seed, featuresCol="v", predictionCol="cluster", maxIter=50).fit(
+    model = KMeans(k=k, seed=seed, featuresCol="v", maxIter=50).fit(
         VectorAssembler(inputCols=zcols, outputCol="v").transform(points))
-    assigned = cut_lineage(model.transform(VectorAssembler(inputCols=zcols, outputCol="v").transform(points))
-                           .drop("v"))
-    point = [F.col(c) for c in zcols]
-    for _ in range(max_rounds):
-        # At most k rows: the mean of every non-empty cluster.
-        centres = sorted((r["cluster"], [r[c] for c in zcols])
-                         for r in assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in zcols]).collect())
-        dist = {j: _sq_dist(point, [F.lit(float(v)) for v in centre]) for j, centre in centres}
-        nearest = F.least(*dist.values()) if len(dist) > 1 else next(iter(dist.values()))
-        best = F.coalesce(*[F.when(d == nearest, F.lit(j)) for j, d in dist.items()])
-        own = F.coalesce(*[F.when(F.col("cluster") == j, d) for j, d in dist.items()])
-        step = cut_lineage(assigned.withColumn(
-            "_next", F.when(nearest < own - F.lit(1e-9), best).otherwise(F.col("cluster")).cast("int")))
-        if step.where(F.col("_next") != F.col("cluster")).isEmpty():
-            break
-        assigned = step.withColumn("cluster", F.col("_next")).drop("_next")
-    else:
-        raise RuntimeError(f"clusters still change after {max_rounds} rounds")
-    return assigned.select("customer_id", "recency_days", "frequency", "monetary_log",
-                           F.col("cluster").cast("int").alias("cluster"))
+    centres = [[float(v) for v in centre] for centre in model.clusterCenters()]
+    return settle_clusters(points, zcols, centres, k).select("customer_id", *cols, "cluster")
 
 
 def clv_forecast(shop_orders: DataFrame, payments: DataFrame, as_of: dt.date,

@@ -78,11 +78,22 @@ RUNNER_SCHEMA = T.StructType([T.StructField("analysis", T.StringType(), False),
                               T.StructField("error", T.StringType(), True)])
 
 
-def analysis_sql(name: str, as_of: dt.date, buckets: int = 5) -> str:
-    """The Spark SQL text of a standard analysis with its parameters filled in."""
+def _register_inputs(name: str, tables: Mapping[str, DataFrame], as_of: dt.date) -> None:
+    """Views for what SQL alone would compute in a single task: global ranks and the median."""
+    orders, payments = tables["shop_orders"], tables["payments"]
+    if name == "revenue_concentration":
+        ranked = revenue.customer_revenue_quintile(revenue.customer_revenue(orders, payments))
+        register_tables({"customer_revenue_quintile": ranked})
+    elif name == "customer_segments":
+        metrics = cut_lineage(segments.customer_metrics(orders, payments))
+        register_tables({"customer_metrics": metrics,
+                         "segment_benchmarks": segments.benchmark_row(metrics, as_of)})
+
+
+def analysis_sql(name: str) -> str:
+    """The Spark SQL text of a standard analysis."""
     with open(os.path.join(_SQL_DIR, f"{name}.sql"), encoding="utf-8") as handle:
-        text = handle.read()
-    return text.replace("{as_of}", as_of.isoformat()).replace("{buckets}", str(buckets))
+        return handle.read()
 
 
 def run_sql_analyses(spark: SparkSession, tables: Mapping[str, DataFrame | None], as_of: dt.date,
@@ -99,7 +110,8 @@ def run_sql_analyses(spark: SparkSession, tables: Mapping[str, DataFrame | None]
     results = []
     for name in SQL_ANALYSES:
         try:
-            df = spark.sql(analysis_sql(name, as_of))
+            _register_inputs(name, tables, as_of)
+            df = spark.sql(analysis_sql(name))
             rows = df.count()
             if show:
                 df.show(10, truncate=False)

@@ -1,36 +1,17 @@
 -- Per-customer metrics and the four segment labels against median, mean and as_of.
-WITH cur AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) AS rn
-    FROM shop_orders) WHERE rn = 1
-), paid AS (
-  SELECT order_id, sum(CAST(payment_value AS DECIMAL(30,10))) AS paid FROM payments GROUP BY order_id
-), cm AS (
-  SELECT c.customer_id, count(*) AS total_orders,
-         CAST(round(round(sum(p.paid), 3), 2) AS DECIMAL(28,2)) AS total_revenue,
-         CAST(max(c.order_purchase_timestamp) AS DATE) AS last_purchase_date
-  FROM cur c JOIN paid p ON c.order_id = p.order_id GROUP BY c.customer_id
-), b AS (
-  SELECT CAST(CAST((CAST(percentile_disc(0.5) WITHIN GROUP (ORDER BY total_revenue) AS DECIMAL(28,2))
-                  + CAST(percentile_disc(0.5) WITHIN GROUP (ORDER BY total_revenue DESC) AS DECIMAL(28,2)))
-                 * 50 AS BIGINT) / 100 AS DECIMAL(28,2)) AS median_revenue,
-         sum(total_revenue) AS rsum, count(total_revenue) AS rn,
-         add_months(DATE '{as_of}', -3) AS m3, add_months(DATE '{as_of}', -6) AS m6
-  FROM cm
-)
 SELECT customer_id, total_orders, total_revenue, last_purchase_date,
   CASE WHEN total_orders = 1 THEN 'New Customer' WHEN total_orders >= 3 THEN 'Loyal Repeat'
        ELSE 'Occasional Repeat' END AS customer_lifecycle,
-  CASE WHEN total_revenue * rn >= rsum THEN 'High Value'
+  CASE WHEN total_revenue * revenue_n >= revenue_sum THEN 'High Value'
        WHEN total_revenue >= median_revenue THEN 'Medium Value' ELSE 'Low Value' END AS spending_tier,
   CASE WHEN last_purchase_date >= m3 THEN 'Active' WHEN last_purchase_date >= m6 THEN 'At Risk'
        ELSE 'Inactive' END AS engagement_status,
-  CASE WHEN total_orders >= 3 AND total_revenue * rn >= rsum AND last_purchase_date >= m3
+  CASE WHEN total_orders >= 3 AND total_revenue * revenue_n >= revenue_sum AND last_purchase_date >= m3
          THEN 'VIP - Retain & Grow'
        WHEN total_orders >= 2 AND total_revenue >= median_revenue AND last_purchase_date >= m6
          THEN 'Core - Nurture'
        WHEN total_orders = 1 AND last_purchase_date >= m3 THEN 'New - Convert to Repeat'
-       WHEN total_revenue * rn >= rsum AND last_purchase_date < m6 THEN 'Churned VIP - Win Back'
+       WHEN total_revenue * revenue_n >= revenue_sum AND last_purchase_date < m6 THEN 'Churned VIP - Win Back'
        ELSE 'Standard - Engage' END AS action_segment
-FROM cm CROSS JOIN b
+FROM customer_metrics CROSS JOIN segment_benchmarks -- one row
 ORDER BY total_revenue DESC NULLS LAST, customer_id ASC NULLS LAST

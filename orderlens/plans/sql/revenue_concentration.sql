@@ -1,23 +1,7 @@
 -- Equal-count revenue buckets (1 = top spenders) and each bucket's share of revenue.
--- NTILE over all customers runs in one task; the DataFrame job ranks by ranges instead.
-WITH cur AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) AS rn
-    FROM shop_orders) WHERE rn = 1
-), paid AS (
-  SELECT order_id, sum(CAST(payment_value AS DECIMAL(30,10))) AS paid FROM payments GROUP BY order_id
-), revenue AS (
-  SELECT c.customer_id, count(*) AS total_orders,
-         CAST(round(round(sum(p.paid), 3), 2) AS DECIMAL(28,2)) AS total_revenue
-  FROM cur c JOIN paid p ON c.order_id = p.order_id GROUP BY c.customer_id
-), ranked AS (
-  SELECT *, ntile({buckets}) OVER (ORDER BY total_revenue DESC NULLS LAST, customer_id ASC NULLS LAST)
-           AS revenue_quintile
-  FROM revenue
-), summary AS (
-  SELECT CAST(revenue_quintile AS BIGINT) AS revenue_quintile, count(*) AS customers,
-         CAST(sum(total_revenue) AS DECIMAL(28,2)) AS total_revenue
-  FROM ranked GROUP BY revenue_quintile
+WITH summary AS (
+  SELECT revenue_quintile, count(*) AS customers, CAST(sum(total_revenue) AS DECIMAL(28,2)) AS total_revenue
+  FROM customer_revenue_quintile GROUP BY revenue_quintile
 )
 SELECT revenue_quintile, customers, total_revenue,
        CAST(round(try_divide(CAST(total_revenue * 10000 AS DECIMAL(20,0)),

@@ -95,7 +95,7 @@ def test_sql_runner_matches_dataframe_jobs(spark, odd):
     tables = {n: read_table(spark, odd, n) for n in reports.SQL_TABLES}
     reports.run_sql_analyses(spark, tables, jobs.DEFAULT_AS_OF, show=False)
     for name in reports.SQL_ANALYSES:
-        sql_df = spark.sql(reports.analysis_sql(name, jobs.DEFAULT_AS_OF))
+        sql_df = spark.sql(reports.analysis_sql(name))
         job_df = getattr(jobs, name)(spark, odd)
         assert sorted(map(tuple, sql_df.collect()), key=str) == sorted(map(tuple, job_df.collect()), key=str), name
 

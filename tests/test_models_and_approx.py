@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlens.plans import events, jobs
+from orderlens.plans.models import settle_clusters
 from tests.oracle import assert_same, duck_rows
 
 
@@ -115,6 +117,23 @@ def test_kmeans_is_a_fixed_point(spark, sf001):
         assert all(own <= sum((a - b) ** 2 for a, b in zip(p, centre[k])) + 1e-9 for k in ks)
 
 
+def test_empty_clusters_start_again(spark):
+    """Two of the three centres lie so far off that no point is nearest to them."""
+    points = spark.createDataFrame([(0.0,), (0.1,), (5.0,), (5.1,), (9.0,)], "x double")
+    rows = settle_clusters(points, ["x"], [[4.0], [500.0], [900.0]], 3).collect()
+    groups = {}
+    for row in rows:
+        groups.setdefault(row.cluster, set()).add(row.x)
+    assert sorted(map(sorted, groups.values())) == [[0.0, 0.1], [5.0, 5.1], [9.0]]
+
+
+def test_fewer_points_than_clusters_and_too_few_rounds(spark):
+    same = spark.createDataFrame([(1.0,)] * 4, "x double")
+    assert {r.cluster for r in settle_clusters(same, ["x"], [[0.0], [7.0]], 2).collect()} == {0}
+    with pytest.raises(RuntimeError, match="still change"):
+        settle_clusters(same, ["x"], [[0.0]], 1, max_rounds=1)
+
+
 def test_clv_forecast_is_non_negative_and_complete(spark, sf001):
     rows = jobs.clv_forecast(spark, sf001).collect()
     assert rows and all(r["predicted_revenue_12m"] >= 0 for r in rows)
