@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import language, packing, repeats, simhash, toxicity
-from orderlens.llm.common import stored, table
+from orderlens.llm.common import send_few_texts, stored, table
 from orderlens.llm.queries import tokenizer_file
 
 
 def _kept(docs: DataFrame, judge, keep: str) -> DataFrame:
     """The rows of ``docs`` that fulfil ``keep`` once ``judge`` has added its columns to their texts."""
+    send_few_texts(docs.sparkSession)
     whole = docs.select("text", F.struct(*docs.columns).alias("document"))
     return judge(whole).where(keep).select("document.*")
 
@@ -34,17 +35,20 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates."""
+    send_few_texts(spark)
     first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
     return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that repeat earlier ones."""
+    send_few_texts(spark)
     return repeats.without_repeats(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents, and their places in sequences."""
+    send_few_texts(spark)
     with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as text:
         return packing.pack_documents(docs, text.read(), with_ids=True)
 

@@ -34,6 +34,15 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Rows that go to a Python worker at a time; whole texts are longer than most values.
+TEXTS_PER_BATCH = 2_000
+
+
+def send_few_texts(spark: SparkSession) -> None:
+    """Let this session hand its Python workers fewer rows at a time, which bounds their memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+
+
 def shuffle_buckets(spark: SparkSession, per_partition: int = 4) -> int:
     """How many buckets to deal packed rows into; follows the cluster's shuffle width."""
     return per_partition * int(spark.conf.get("spark.sql.shuffle.partitions"))

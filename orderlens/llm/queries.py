@@ -19,7 +19,7 @@ from orderlens.llm import (
     toxicity,
     url_filter,
 )
-from orderlens.llm.common import table
+from orderlens.llm.common import send_few_texts, table
 from orderlens.llm.vectors import usable
 
 #: Site rules of the URL filter.
@@ -42,6 +42,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every document, decode the ids, and return digests of both."""
+    send_few_texts(spark)
     ranks = bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizers))
     decoded = bpe.encode_texts(table(spark, folder, "documents", "doc_id", "text"), ranks, with_decoded=True)
     listed = F.concat_ws(",", F.col("token_ids").cast("array<string>"))

@@ -221,16 +221,18 @@ def spans_of(starts: np.ndarray, more: np.ndarray, window: int) -> list[tuple[in
     return list(zip(starts[begins].tolist(), stops[ends].tolist(), strict=True))
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW, with_text: bool = False) -> DataFrame:
     """``doc_id``, its UTF-8 bytes ``kept`` (binary) and the ``removed`` spans of byte offsets.
 
     A byte goes if some ``window`` bytes that cover it also start earlier: in a document
     with a smaller id, or earlier in the same one. Windows are judged on the input and
     never cross documents. Null texts are empty. ``doc_id`` must be unique; no documents
-    give no rows. ``window`` is from 64 to 168 bytes.
+    give no rows. ``window`` is from 64 to 168 bytes. ``with_text`` gives ``text``, the whole
+    characters left, in place of ``kept``.
     """
     texts = docs.select("doc_id", "text")
-    schema = "doc_id long, kept binary, removed array<struct<start: int, stop: int>>"
+    left = "text string" if with_text else "kept binary"
+    schema = f"doc_id long, {left}, removed array<struct<start: int, stop: int>>"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -246,7 +248,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
                 rows.append((kept, [{"start": a, "stop": b} for a, b in spans]))
             kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "kept": pa.array([r[0] for r in rows], pa.binary()),
+            if with_text:
+                kept = pa.array([r[0].decode("utf-8", "ignore") for r in rows], pa.string())
+            else:
+                kept = pa.array([r[0] for r in rows], pa.binary())
+            yield pa.record_batch({"doc_id": batch["doc_id"], left.split()[0]: kept,
                                    "removed": pa.array([r[1] for r in rows], kind)})
 
     return texts.join(repeated_runs(texts, window), "doc_id", "left").mapInArrow(cut, schema)
@@ -257,11 +263,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     A character goes if any of its bytes does. Documents stay, if need be with an empty text.
     """
-    @F.pandas_udf("string")
-    def whole_characters(kept: pd.Series) -> pd.Series:
-        return pd.Series([bytes(k).decode("utf-8", "ignore") for k in kept], dtype=object)
-
-    texts = remove_repeats(docs, window).select("doc_id", whole_characters("kept").alias("text"))
+    texts = remove_repeats(docs, window, with_text=True).drop("removed")
     found = docs.drop("text").join(texts, "doc_id")
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
