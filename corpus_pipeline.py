@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import language, packing, repeats, simhash, toxicity
-from orderlens.llm.common import send_few_texts, stored, table
+from orderlens.llm.common import numbered, send_few_texts, stored, table
 from orderlens.llm.queries import tokenizer_file
 
 
@@ -34,10 +34,12 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
+    """One row of each group of near-duplicates: the first of those with the smallest id."""
     send_few_texts(spark)
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    rows = numbered(docs)
+    groups = simhash.near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row_id"))
+    return rows.join(first, "row_id", "left_semi").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

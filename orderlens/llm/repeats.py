@@ -26,8 +26,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from orderlens.llm.common import shuffle_buckets, stored
+from orderlens.llm.common import numbered, shuffle_buckets, stored
 
 WINDOW = 100
 DIGIT = 32
@@ -144,7 +145,7 @@ def dealt(digit, rest, doc, at, run, buckets: int) -> pa.RecordBatch:
 
 
 def resolve(records: DataFrame, last_pass: bool) -> DataFrame:
-    """Order each bucket's records by their digits: ``doc_id``, ``start``, ``run`` and ``open``.
+    """Order each bucket's records by their digits: ``row_id``, ``start``, ``run`` and ``open``.
 
     Repeats have ``open`` false. The first records of groups that share the first digit
     with another group are open; all others are unique and left out.
@@ -166,15 +167,19 @@ def resolve(records: DataFrame, last_pass: bool) -> DataFrame:
             undecided &= ~repeat
         keep = repeat | undecided
         order = order[keep]
-        return pd.DataFrame({"doc_id": doc[order], "start": at[order], "run": run[order],
+        return pd.DataFrame({"row_id": doc[order], "start": at[order], "run": run[order],
                              "open": undecided[keep]})
 
     return records.groupBy("bucket").applyInPandas(
-        order_bucket, "doc_id long, start int, run int, open boolean")
+        order_bucket, "row_id long, start int, run int, open boolean")
 
 
 def repeated_runs(texts: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``doc_id`` and ``runs``: starts of windows that also start earlier, each with how many follow."""
+    """``row_id`` and ``runs``: starts of windows that also start earlier, each with how many follow.
+
+    ``texts`` has a ``row_id`` of its own in each row. Its other columns take part in the join, so that
+    a later join of the same rows can use the same shuffle.
+    """
     buckets = shuffle_buckets(texts.sparkSession)
 
     def read_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,11 +190,11 @@ def repeated_runs(texts: DataFrame, window: int = WINDOW) -> DataFrame:
                 continue
             digit, rest, start, run = (np.concatenate(x) for x in zip(*found, strict=True))
             row = np.searchsorted(offsets, start, "right") - 1
-            doc = batch["doc_id"].to_numpy(zero_copy_only=False)[row]
+            doc = batch["row_id"].to_numpy(zero_copy_only=False)[row]
             yield dealt(digit, rest, doc, start - offsets[row], run, buckets)
 
-    marks = stored(resolve(texts.mapInArrow(read_runs, _RECORDS), last_pass=False))
-    undecided = marks.where("open").groupBy("doc_id").agg(
+    marks = stored(resolve(texts.select("row_id", "text").mapInArrow(read_runs, _RECORDS), last_pass=False))
+    undecided = marks.where("open").groupBy("row_id").agg(
         F.collect_list(F.struct("start", "run")).alias("runs"))
 
     def read_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,15 +206,15 @@ def repeated_runs(texts: DataFrame, window: int = WINDOW) -> DataFrame:
                 starts, more = (runs[int(i)].values.field(k).to_numpy() for k in (0, 1))
                 at = np.repeat(starts - np.cumsum(more + 1) + more + 1, more + 1) + np.arange((more + 1).sum())
                 _, long = span_hashes(data[offsets[i]:offsets[i + 1]])
-                doc = np.full(len(at), batch["doc_id"][int(i)].as_py())
+                doc = np.full(len(at), batch["row_id"][int(i)].as_py())
                 found.append((*window_hashes(long, at, window), doc, at))
             if found:
                 digit, rest, doc, at = (np.concatenate(x) for x in zip(*found, strict=True))
                 yield dealt(digit, rest, doc, at, np.zeros(len(at), np.int64), buckets)
 
-    windows = texts.join(undecided, "doc_id", "left").mapInArrow(read_windows, _RECORDS)
+    windows = texts.join(undecided, "row_id", "left").mapInArrow(read_windows, _RECORDS)
     repeats = marks.where("not open").drop("open").union(resolve(windows, last_pass=True).drop("open"))
-    return repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "run")).alias("runs"))
+    return repeats.groupBy("row_id").agg(F.collect_list(F.struct("start", "run")).alias("runs"))
 
 
 def spans_of(starts: np.ndarray, more: np.ndarray, window: int) -> list[tuple[int, int]]:
@@ -226,13 +231,16 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, with_text: bool = Fals
 
     A byte goes if some ``window`` bytes that cover it also start earlier: in a document
     with a smaller id, or earlier in the same one. Windows are judged on the input and
-    never cross documents. Null texts are empty. ``doc_id`` must be unique; no documents
-    give no rows. ``window`` is from 64 to 168 bytes. ``with_text`` gives ``text``, the whole
-    characters left, in place of ``kept``.
+    never cross documents. Rows that share an id are documents of their own, so the first of
+    repeated rows keeps its text. Null texts are empty; no documents give no
+    rows. ``window`` is from 64 to 168 bytes. ``with_text`` gives all columns of ``docs``, with the whole
+    characters left as ``text``, in place of ``doc_id`` and ``kept``.
     """
-    texts = docs.select("doc_id", "text")
-    left = "text string" if with_text else "kept binary"
-    schema = f"doc_id long, {left}, removed array<struct<start: int, stop: int>>"
+    texts = numbered(docs if with_text else docs.select("doc_id", "text"))
+    others = [field for field in texts.schema if field.name not in ("text", "row_id")]
+    left = T.StructField("text", T.StringType()) if with_text else T.StructField("kept", T.BinaryType())
+    span = T.StructType().add("start", "integer").add("stop", "integer")
+    schema = T.StructType([*others, left]).add("removed", T.ArrayType(span))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -252,10 +260,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, with_text: bool = Fals
                 kept = pa.array([r[0].decode("utf-8", "ignore") for r in rows], pa.string())
             else:
                 kept = pa.array([r[0] for r in rows], pa.binary())
-            yield pa.record_batch({"doc_id": batch["doc_id"], left.split()[0]: kept,
+            yield pa.record_batch({**{field.name: batch[field.name] for field in others}, left.name: kept,
                                    "removed": pa.array([r[1] for r in rows], kind)})
 
-    return texts.join(repeated_runs(texts, window), "doc_id", "left").mapInArrow(cut, schema)
+    return texts.join(repeated_runs(texts, window), "row_id", "left").mapInArrow(cut, schema)
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -263,8 +271,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     A character goes if any of its bytes does. Documents stay, if need be with an empty text.
     """
-    texts = remove_repeats(docs, window, with_text=True).drop("removed")
-    found = docs.drop("text").join(texts, "doc_id")
+    found = remove_repeats(docs, window, with_text=True)
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return found.select(*docs.columns)

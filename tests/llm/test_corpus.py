@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from orderlens.llm import (
     bpe,
     exact_search,
@@ -90,6 +91,18 @@ def test_repeated_passages_go_as_by_brute_force(spark, odd):
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_first_of_repeated_rows_keeps_its_text(spark):
+    # Invented texts.
+    long, other = (" ".join(f"{word}{i}" for i in range(40)) for word in ("stone", "cloud"))
+    rows = [(7, long, "a"), (7, long, "a"), (7, long, "a"), (7, other, "b"), (8, "short", "c"), (8, "short", "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    expected = sorted([(7, long), (7, ""), (7, ""), (7, other), (8, "short"), (8, "short")])
+    assert sorted((r.doc_id, r.kept.decode()) for r in repeats.remove_repeats(docs).collect()) == expected
+    assert sorted((r.doc_id, r.text) for r in repeats.without_repeats(docs).collect()) == expected
+    single = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(map(tuple, single.collect())) == sorted(set(rows))
+
+
 def test_packing_places_every_token_once(spark, odd):
     path = tokenizer_path("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
