@@ -34,7 +34,10 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of each group of near-duplicates: the first of those with the smallest id."""
+    """One row of each group of near-duplicates: the first of those with the smallest id.
+
+    A null id counts as the largest.
+    """
     send_few_texts(spark)
     rows = numbered(docs)
     groups = simhash.near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"))

@@ -37,13 +37,15 @@ def stored(df: DataFrame) -> DataFrame:
 def numbered(docs: DataFrame) -> DataFrame:
     """``docs`` with ``row_id``, a number of its own for each row, in the order of ``doc_id``.
 
-    Ids serve as they are if no two rows share one. Otherwise the rows are sorted by id, equal
-    ones as they stand, and stored: each keeps its number however often it is read.
+    Ids serve as they are if none is null and no two rows share one. Otherwise the rows are
+    sorted by id, null ids last and equal ones as they stand, and stored: each keeps its number
+    however often it is read.
     """
     rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
     if rows == ids:
         return docs.withColumn("row_id", F.col("doc_id").cast("long"))
-    placed = docs.withColumn("row_id", F.monotonically_increasing_id()).orderBy("doc_id", "row_id")
+    placed = docs.withColumn("row_id", F.monotonically_increasing_id())
+    placed = placed.orderBy(F.asc_nulls_last("doc_id"), "row_id")
     return stored(placed.withColumn("row_id", F.monotonically_increasing_id()))
 
 

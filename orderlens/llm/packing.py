@@ -77,7 +77,9 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = SEQUENCE_
                  for start in range(0, len(batch), TEXTS_AT_ONCE))
         for batch in parts:
             rows = []
-            for doc_id, ids in zip(batch.doc_id, memory.encode(batch.text), strict=True):
+            # A null would turn its neighbours' ids into rounded floats.
+            doc_ids = batch.doc_id.astype("Int64").mask(batch.unnamed)
+            for doc_id, ids in zip(doc_ids, memory.encode(batch.text), strict=True):
                 ids = np.append(ids, np.array([END_OF_DOCUMENT], ids.dtype))
                 start, stop = 0, (len(ids) - 1) % capacity + 1
                 for piece in range((len(ids) - 1) // capacity + 1):
@@ -87,9 +89,10 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = SEQUENCE_
                     seen[len(part)] += 1
                     start, stop = stop, stop + capacity
             names = [field.split()[0] for field in schema.split(", ")]
-            yield pd.DataFrame(rows, columns=names)
+            yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
 
-    return docs.select("doc_id", "text").mapInPandas(cut, schema)
+    return docs.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.isnull("doc_id").alias("unnamed"),
+                       "text").mapInPandas(cut, schema)
 
 
 def full_patterns(capacity: int) -> np.ndarray:

@@ -232,8 +232,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, with_text: bool = Fals
     A byte goes if some ``window`` bytes that cover it also start earlier: in a document
     with a smaller id, or earlier in the same one. Windows are judged on the input and
     never cross documents. Rows that share an id are documents of their own, so the first of
-    repeated rows keeps its text. Null texts are empty; no documents give no
-    rows. ``window`` is from 64 to 168 bytes. ``with_text`` gives all columns of ``docs``, with the whole
+    repeated rows keeps its text. Rows with a null id come last. Null texts are
+    empty; no documents give no rows. ``window`` is from 64 to 168 bytes. ``with_text`` gives all columns of ``docs``, with the whole
     characters left as ``text``, in place of ``doc_id`` and ``kept``.
     """
     texts = numbered(docs if with_text else docs.select("doc_id", "text"))

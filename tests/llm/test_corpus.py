@@ -103,6 +103,23 @@ def test_first_of_repeated_rows_keeps_its_text(spark):
     assert sorted(map(tuple, single.collect())) == sorted(set(rows))
 
 
+def test_documents_without_an_id_keep_their_text(spark):
+    # Invented texts; the large id has no exact float.
+    stone, cloud, river = (" ".join(f"{word}{i}" for i in range(40)) for word in ("stone", "cloud", "river"))
+    large = 2**60 + 1
+    rows = [(None, stone), (None, cloud), (None, cloud), (large, river), (None, river)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    kept = [(r.doc_id, r.kept.decode()) for r in repeats.remove_repeats(docs).collect()]
+    assert sorted(kept, key=str) == sorted(
+        [(None, stone), (None, cloud), (None, ""), (large, river), (None, "")], key=str)
+    single = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    left = [(None, stone), (None, cloud), (large, river)]
+    assert sorted(map(tuple, single.collect()), key=str) == sorted(left, key=str)
+    with open(tokenizer_path("byte_bpe_50k.json"), encoding="utf-8") as text:
+        packed = packing.pack_documents(single.coalesce(1), text.read()).collect()
+    assert sorted((r.doc_id for r in packed), key=str) == [large, None, None]
+
+
 def test_packing_places_every_token_once(spark, odd):
     path = tokenizer_path("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
