@@ -4,8 +4,9 @@ A page is read as a sequence of text blocks. Blocks in menus, forms, adverts and
 the like are known by their tags and class names. An ``article`` or ``main`` element
 names its own text. Pages without one keep what is theirs alone. For that, the token
 streams of all pages of a host are taken together. Their suffixes are ordered by the
-first ``REPEATED_TOKENS`` tokens, and runs that begin alike on ``REPEATED_PAGES``
-distinct pages are the site's boilerplate. Blocks that such runs cover go.
+first ``REPEATED_TOKENS`` tokens, and runs that begin alike on a large share of the host's
+distinct pages are the site's boilerplate. Blocks that lie in such a run go. Pages with
+equal text count once, so an article served under several URLs stays.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from orderlens.llm.common import stored
 from orderlens.llm.url_filter import host_of
 
 REPEATED_TOKENS = 6
-REPEATED_PAGES = 3
+#: Boilerplate is on one in so many of a host's distinct pages, and on so many at least.
+REPEATED_SHARE, REPEATED_PAGES = 3, 3
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -99,23 +101,29 @@ def page_blocks(page: str | None) -> list[tuple[str, bool]]:
     return blocks
 
 
-def repeated_starts(tokens: DataFrame, pages: int = REPEATED_PAGES) -> DataFrame:
-    """Of ``host``, ``window``, ``page_id`` and ``at``, the rows whose window is on enough pages."""
-    # Distinct pages are counted from one row per page and window, so a common window
+def repeated_starts(tokens: DataFrame) -> DataFrame:
+    """The rows of ``tokens`` whose ``window`` is in at least ``needed`` distinct contents of its ``host``."""
+    # Contents are counted from one row per content and window, so a common window
     # is summed where it is read.
-    common = stored(tokens.select("host", "window", "page_id").distinct().groupBy("host", "window")
-                    .agg(F.count("*").alias("pages")).where(F.col("pages") >= pages)
-                    .select("host", "window"))
+    common = stored(tokens.select("host", "needed", "window", "content").distinct()
+                    .groupBy("host", "needed", "window").agg(F.count("*").alias("pages"))
+                    .where("pages >= needed").select("host", "window"))
     return tokens.join(common, ["host", "window"]).select("page_id", "at")
 
 
 def own_blocks(blocks: list[str], starts: list[int]) -> list[str]:
-    """``blocks`` without those that repeated windows cover from end to end."""
-    covered = {at + i for at in starts for i in range(REPEATED_TOKENS)}
+    """``blocks`` without those that lie in one run of repeated windows.
+
+    In a long block every window must repeat: phrases that are common each for itself don't
+    make a paragraph boilerplate. A block shorter than a window must lie in a repeated one.
+    """
+    repeated = set(starts)
     kept, at = [], 0
     for block in blocks:
         stop = at + block.count(" ") + 1
-        if not covered.issuperset(range(at, stop)):
+        last = stop - REPEATED_TOKENS
+        if not (repeated.issuperset(range(at, last + 1)) if last >= at
+                else not repeated.isdisjoint(range(last, at + 1))):
             kept.append(block)
         at = stop
     return kept
@@ -141,16 +149,21 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for page_id, host, blocks in zip(batch.page_id, batch.host, batch.other, strict=True):
+            for page_id, host, blocks, content, needed in zip(
+                    batch.page_id, batch.host, batch.other, batch.content, batch.needed, strict=True):
                 words = " ".join(blocks).split(" ")
                 starts = range(len(words) - REPEATED_TOKENS + 1)
                 hashes = [xxhash.xxh3_64_intdigest(" ".join(words[i:i + REPEATED_TOKENS])) - (1 << 63)
                           for i in starts]
-                yield pd.DataFrame({"host": host, "window": hashes, "page_id": page_id, "at": starts},
-                                   index=starts)
-
-    undecided = read_pages.where(F.size("other") > 0).select("page_id", host_of("url").alias("host"), "other")
-    tokens = undecided.mapInPandas(windows, "host string, window long, page_id long, at int")
+                yield pd.DataFrame({"host": host, "needed": needed, "window": hashes, "content": content,
+                                    "page_id": page_id, "at": starts}, index=starts)
+
+    undecided = read_pages.where(F.size("other") > 0).select(
+        "page_id", host_of("url").alias("host"), "other", F.xxhash64("other").alias("content"))
+    share = F.ceil(F.count_distinct("content") / REPEATED_SHARE)
+    hosts = stored(undecided.groupBy("host").agg(F.greatest(share, F.lit(REPEATED_PAGES)).alias("needed")))
+    tokens = undecided.join(hosts, "host").mapInPandas(
+        windows, "host string, needed long, window long, content long, page_id long, at int")
     starts = repeated_starts(tokens).groupBy("page_id").agg(F.collect_list("at").alias("starts"))
 
     @F.pandas_udf("array<string>")
@@ -158,6 +171,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
         return pd.Series([own_blocks(list(b), [] if s is None else list(s))
                           for b, s in zip(blocks, starts, strict=True)], dtype=object)
 
-    return read_pages.join(starts, "page_id", "left").select(
-        "page_id", "url", F.array_join(F.when(F.size("other") == 0, F.col("main"))
-                                       .otherwise(without_repeats("other", "starts")), "\n\n").alias("text"))
+    # Pages that markup decides need no join, so their texts stay where they are.
+    decided = read_pages.where(F.size("other") == 0).select("page_id", "url", F.col("main").alias("blocks"))
+    others = read_pages.where(F.size("other") > 0).join(starts, "page_id", "left").select(
+        "page_id", "url", without_repeats("other", "starts").alias("blocks"))
+    return decided.union(others).select("page_id", "url", F.array_join("blocks", "\n\n").alias("text"))

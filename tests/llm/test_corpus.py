@@ -230,6 +230,24 @@ def test_main_text_of_pages(spark):
                      4: "Story number z is its own", 5: "", 6: "", 7: "plain < text"}
 
 
+def test_copied_articles_and_common_phrases_stay(spark):
+    # Invented pages.
+    menu = "<div>Home of the very best invented news</div>"
+    article = "An article that one site serves under three addresses"
+    phrases = ["at the end of the day", "as a matter of plain fact"]
+    mixed = " ".join(phrases)
+    pages = [("http://copies.example/", f"<p>{article}</p>")] * 3
+    pages += [("http://large.example/", f"{menu}<p>{mixed if i == 0 else phrases[i % 2] + f' tale{i}' * 3}</p>")
+              for i in range(30)]
+    pages += [("http://large.example/", f"{menu}<p>{article}</p>")] * 12
+    docs = spark.createDataFrame([(i, f"{url}{i}", page) for i, (url, page) in enumerate(pages)],
+                                 "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in html_text.extract_text(docs).collect()}
+    assert [found[i] for i in (0, 1, 2, *range(33, 45))] == [article] * 15
+    assert found[3] == mixed
+    assert not any("Home" in text for text in found.values())
+
+
 def test_url_rules_and_classifier(spark):
     rules = {"com/": "allow", "shop.com/en/": "block"}
     urls = ["http://WWW.Shop.com/en/1?x#y", "http://shop.com/de", "http://shop.com", "no url", None,
