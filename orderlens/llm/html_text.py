@@ -1,12 +1,13 @@
 """Main text of web pages: markup first, then what a site's pages repeat.
 
 A page is read as a sequence of text blocks. Blocks in menus, forms, adverts and
-the like are known by their tags and class names. An ``article`` or ``main`` element
-names its own text. Pages without one keep what is theirs alone. For that, the token
-streams of all pages of a host are taken together. Their suffixes are ordered by the
-first ``REPEATED_TOKENS`` tokens, and runs that begin alike on a large share of the host's
-distinct pages are the site's boilerplate. Blocks that lie in such a run go. Pages with
-equal text count once, so an article served under several URLs stays.
+the like are known by their tags and class names, unless they wrap the page's own text.
+An ``article`` or ``main`` element names its own text. Pages without one keep what is
+theirs alone. For that, the token streams of all pages of a host are taken together.
+Their suffixes are ordered by the first ``REPEATED_TOKENS`` tokens, and runs that begin
+alike on a large share of the host's distinct pages are the site's boilerplate. Blocks
+that lie in such a run go. Pages with equal text count once, so an article served under
+several URLs stays.
 """
 
 from __future__ import annotations
@@ -34,7 +35,10 @@ _MARKUP = re.compile(
     r"|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
-#: Elements that never hold main text.
+#: Parts of class names that tell what a page's layout has or lacks, not what the element is.
+_LAYOUT = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
+
+#: Elements that hold no main text; only a form may wrap a whole page.
 SITE_ELEMENTS = frozenset("nav aside footer form button select dialog menu head".split())
 #: Parts of class, id and role names that mark site furniture.
 SITE_NAMES = frozenset(
@@ -48,6 +52,8 @@ MAIN_ELEMENTS = frozenset(("article", "main"))
 BLOCK_ELEMENTS = SITE_ELEMENTS | MAIN_ELEMENTS | frozenset(
     "address blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 "
     "h6 header hr html li ol p pre section summary table tbody td tfoot th thead tr ul".split())
+#: Counts as so many furniture elements: one that can't be a wrapper.
+CLOSED = 1 << 20
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
@@ -58,21 +64,42 @@ def is_site_element(tag: str, attributes: str, in_main: bool) -> bool:
     if tag in MAIN_ELEMENTS or tag in ("html", "body") or "=" not in attributes:
         return False
     names = " ".join("".join(found) for found in _NAMES.findall(attributes))
-    return not SITE_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower()))
+    return not SITE_NAMES.isdisjoint(re.split(r"[^a-z]+", _LAYOUT.sub("", names.lower())))
+
+
+def own_text(blocks: list[tuple[str, int, int | None]], mains: list[int]) -> list[tuple[str, bool]]:
+    """The blocks outside site furniture, and whether each is in a main element.
+
+    Each of ``blocks`` has the number of furniture elements around it and around its main
+    element; ``mains`` has the latter for every main element. If all main elements are inside
+    furniture, a single one with more text than stands outside is the page's own, and what is
+    around it a wrapper. So is what holds all text of a page.
+    """
+    outside = [(text, main == 0) for text, depth, main in blocks if depth == 0]
+    if any(in_main for _, in_main in outside):
+        return outside
+    depth = min((d for _, d, main in blocks if main == d < CLOSED), default=0)
+    wrapped = [(text, True) for text, d, main in blocks if main == d == depth] if depth else []
+    if wrapped and (not outside or mains.count(depth) == 1
+                    and sum(len(text) for text, _ in wrapped) > sum(len(text) for text, _ in outside)):
+        return wrapped
+    depth = min((d for _, d, _ in blocks if d < CLOSED), default=0)
+    return outside or [(text, False) for text, d, _ in blocks if d == depth < CLOSED]
 
 
 def page_blocks(page: str | None) -> list[tuple[str, bool]]:
     """The page's text blocks outside site furniture, and whether each is in a main element."""
-    blocks: list[tuple[str, bool]] = []
+    blocks: list[tuple[str, int, int | None]] = []
+    mains: list[int] = []
     text: list[str] = []
-    #: Open elements, each with whether its text is furniture and whether it is main.
-    open_elements: list[tuple[str, bool, bool]] = [("", False, False)]
+    #: Open elements, each with the furniture elements around its text and around its main element.
+    open_elements: list[tuple[str, int, int | None]] = [("", 0, None)]
 
     def end_block() -> None:
         joined = " ".join(html.unescape("".join(text)).split())
         text.clear()
-        if joined and not open_elements[-1][1]:
-            blocks.append((joined, open_elements[-1][2]))
+        if joined:
+            blocks.append((joined, *open_elements[-1][1:]))
 
     at, page = 0, page or ""
     for found in _MARKUP.finditer(page):
@@ -81,7 +108,8 @@ def page_blocks(page: str | None) -> list[tuple[str, bool]]:
         tag = (found["tag"] or "").lower()
         if tag == "br":
             text.append(" ")
-        site = tag and not found["close"] and is_site_element(tag, found["attributes"], open_elements[-1][2])
+        site = tag and not found["close"] and is_site_element(
+            tag, found["attributes"], open_elements[-1][2] is not None)
         if not tag or tag not in BLOCK_ELEMENTS and not site and (
                 found["close"] == "" or not any(e[0] == tag for e in open_elements)):
             continue
@@ -94,11 +122,16 @@ def page_blocks(page: str | None) -> list[tuple[str, bool]]:
         if names[-1] == "p" and tag in BLOCK_ELEMENTS:
             open_elements.pop()
         if tag not in VOID_ELEMENTS:
-            _, in_site, in_main = open_elements[-1]
-            open_elements.append((tag, in_site or site, in_main or tag in MAIN_ELEMENTS))
+            _, depth, main = open_elements[-1]
+            if site:
+                depth += CLOSED if tag in SITE_ELEMENTS and tag != "form" or tag == "header" else 1
+            if tag in MAIN_ELEMENTS and main != depth:
+                main = depth
+                mains.append(depth)
+            open_elements.append((tag, depth, main))
     text.append(page[at:])
     end_block()
-    return blocks
+    return own_text(blocks, mains)
 
 
 def repeated_starts(tokens: DataFrame) -> DataFrame:

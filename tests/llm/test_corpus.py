@@ -230,6 +230,22 @@ def test_main_text_of_pages(spark):
                      4: "Story number z is its own", 5: "", 6: "", 7: "plain < text"}
 
 
+@pytest.mark.parametrize(("page", "expected"), [
+    ("<div class='content has-sidebar'><div class=sidebar>Links</div><article>Story</article></div>", ["Story"]),
+    ("<div class='no-sidebar'><main>Story</main></div><p>A longer line below the story", ["Story"]),
+    ("<p>Skip</p><form><nav>Menu</nav><article>Story<div class=ad>Buy</div></article></form>", ["Story"]),
+    ("<form><nav>Menu</nav><p>Story</form>", ["Story"]),
+    ("<div id=social-page><main>Story</main><div class=related><article>Other</article></div></div>", ["Story"]),
+    ("<p>Story</p><div class=comments><article>A long answer</article><article>Another</article></div>", ["Story"]),
+    ("<p>Story</p><aside><article>A longer teaser</article></aside>", ["Story"]),
+    ("<nav>Menu</nav><footer>End</footer>", []),
+])
+def test_wrappers_of_main_text_are_not_site_furniture(page, expected):
+    # Invented pages.
+    blocks = html_text.page_blocks(page)
+    assert ([text for text, in_main in blocks if in_main] or [text for text, _ in blocks]) == expected
+
+
 def test_copied_articles_and_common_phrases_stay(spark):
     # Invented pages.
     menu = "<div>Home of the very best invented news</div>"
