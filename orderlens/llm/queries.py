@@ -18,6 +18,7 @@ from orderlens.llm import (
     simhash,
     toxicity,
     url_filter,
+    word_bpe,
 )
 from orderlens.llm.common import send_few_texts, table
 from orderlens.llm.vectors import usable
@@ -51,6 +52,16 @@ def token_digests(spark: SparkSession, folder: str, tokenizers: str | None = Non
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def word_token_digests(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode every document as lower-cased words, decode the ids, and return digests of both."""
+    send_few_texts(spark)
+    with open(tokenizer_file("word_bpe_49k.json", tokenizers), encoding="utf-8") as text:
+        encoded = word_bpe.encode_texts(table(spark, folder, "documents", "doc_id", "text"), text.read(), spelled=True)
+    return encoded.select("doc_id", (F.octet_length("token_ids") / word_bpe.ID_TYPE.itemsize).cast("long")
+                          .alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"),
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
 def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What removing repeated passages leaves of every document."""
     spans = F.col("removed")
