@@ -14,6 +14,7 @@ from orderlens.llm import (
     html_text,
     language,
     packing,
+    phrases,
     repeats,
     simhash,
     toxicity,
@@ -26,6 +27,8 @@ from orderlens.llm.vectors import usable
 #: Site rules of the URL filter.
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
              "net/es/": "block", "net/fr/": "block"}
+#: Phrases that are reported for each language.
+PHRASES = 2000
 #: One vector in this many is a query.
 QUERY_EVERY, NEIGHBOURS = 20, 20
 
@@ -62,6 +65,12 @@ def word_token_digests(spark: SparkSession, folder: str, tokenizers: str | None
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of each language that most belong together."""
+    send_few_texts(spark)
+    return phrases.collocations(table(spark, folder, "documents", "text", "lang"), PHRASES)
+
+
 def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What removing repeated passages leaves of every document."""
     spans = F.col("removed")
