@@ -32,6 +32,8 @@ UNKNOWN = "und"
 #: Marks that end a piece become line feeds, tabs blanks.
 _MARKS = bytes.maketrans(b".,;:!?\n\v\f\r\t", b"\n" * 10 + b" ")
 _END = b"\n"
+#: A span's counts travel as little-endian 32-bit integers.
+COUNT_TYPE = np.dtype("<i4")
 
 Span = tuple[str, list[bytes], np.ndarray]
 
@@ -108,10 +110,11 @@ def _numbers(words: list[bytes], listed: list[bytes]) -> np.ndarray:
 
 
 def grouped_suffixes(texts: DataFrame, extended: dict[str, list[bytes]], groups: int) -> DataFrame:
-    """Distinct suffixes of each span and the group of their prefix.
+    """The distinct suffixes of each span, with the group of their prefix.
 
     ``extended`` lists prefixes of one or two words that are too long for a group. Their
-    suffixes are dealt by the next word too. ``whole`` tells whether a pair's are in one group.
+    suffixes are dealt by the next word too. Suffixes with the same ``first`` word and group share
+    a row: ``rest`` has a line with the other two words of each, ``counts`` how often each occurs.
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words, codes in word_spans(batches):
@@ -122,44 +125,55 @@ def grouped_suffixes(texts: DataFrame, extended: dict[str, list[bytes]], groups:
             pairs = [[number.get(word, -1) for word in pair.split(b" ")] for pair in listed if b" " in pair]
             by_pair = _numbers(words, listed)[first]
             by_all = np.isin(first * size + second, [a * size + b for a, b in pairs if min(a, b) > 0])
-            seed = crc32(lang.encode())
+            seed, step = crc32(lang.encode()), np.uint64(0x9E3779B97F4A7C15)
             mixed = np.fromiter((crc32(word, seed) for word in words), np.uint64, size)
-            step = np.uint64(0x9E3779B97F4A7C15)
             group = mixed[first] * step
             group = np.where(by_pair, (group ^ mixed[second]) * step, group)
             group = np.where(by_all, (group ^ mixed[third]) * step, group)
+            group = ((group >> np.uint64(32)) % np.uint64(groups)).astype(np.int64)
+
+            together = first * groups + group
+            order = np.argsort(together, kind="stable")
+            starts = np.flatnonzero(np.diff(together[order], prepend=-1))
+            ends = np.append(starts, len(order)).astype(np.int32)
             text = _strings(words)
+            rest = pc.binary_join_element_wise(*[text.take(pa.array(c[order])) for c in (second, third)], " ")
+            bytes_of_counts = pa.py_buffer(counts[order].astype(COUNT_TYPE))
             yield pa.record_batch({
-                "group": ((group >> np.uint64(32)) % np.uint64(groups)).astype(np.int32),
-                "lang": pa.repeat(lang, len(first)), "first": text.take(pa.array(first)),
-                "second": text.take(pa.array(second)), "third": text.take(pa.array(third)), "n": counts,
-                "whole": ~by_all})
-
-    return texts.mapInArrow(deal, "group int, lang string, first string, second string, third string, n long, "
-                                  "whole boolean")
-
-
-def subtree_phrases(suffixes: pa.Table, least: int) -> pa.Table:
-    """Phrases of two and three words that occur at least ``least`` times, from a group's suffixes."""
-    def numbered(name: str) -> tuple[np.ndarray, int]:
-        column = suffixes[name].combine_chunks().dictionary_encode()
-        return column.indices.to_numpy().astype(np.int64), len(column.dictionary) + 1
-
-    (lang, _), (first, firsts), (second, seconds), (third, thirds) = map(numbered, ("lang", "first", "second", "third"))
-    weights = suffixes["n"].to_numpy()
-    _, at_pair, pair = np.unique((lang * firsts + first) * seconds + second, return_index=True, return_inverse=True)
-    _, at_leaf, leaf = np.unique(pair * thirds + third, return_index=True, return_inverse=True)
+                "group": group[order][starts].astype(np.int32), "lang": pa.repeat(lang, len(starts)),
+                "first": text.take(pa.array(first[order][starts])),
+                "rest": pc.binary_join(pa.ListArray.from_arrays(ends, rest), "\n"),
+                "counts": pa.Array.from_buffers(pa.binary(), len(starts), [
+                    None, pa.py_buffer(ends * COUNT_TYPE.itemsize), bytes_of_counts])})
+
+    return texts.mapInArrow(deal, "group int, lang string, first string, rest string, counts binary")
+
+
+def subtree_phrases(group: pa.Table, least: int) -> pa.Table:
+    """Phrases of two and three words that occur at least ``least`` times among a group's suffixes."""
+    rests = pc.split_pattern(group["rest"].combine_chunks(), "\n")
+    row = pc.list_parent_indices(rests)
+    words = pc.split_pattern(rests.flatten(), " ").flatten()
+    suffixes = {"lang": group["lang"].combine_chunks().take(row), "first": group["first"].combine_chunks().take(row),
+                "second": words[::2], "third": words[1::2]}
+    weights = np.frombuffer(b"".join(group["counts"].to_pylist()), COUNT_TYPE)
+    numbers = {name: column.dictionary_encode() for name, column in suffixes.items()}
+    pair = leaf = np.zeros(len(weights), np.int64)
+    for name in ("lang", "first", "second"):
+        pair = pair * len(numbers[name].dictionary) + numbers[name].indices.to_numpy()
+    _, at_pair, pair = np.unique(pair, return_index=True, return_inverse=True)
+    leaf = pair * len(numbers["third"].dictionary) + numbers["third"].indices.to_numpy()
+    _, at_leaf, leaf = np.unique(leaf, return_index=True, return_inverse=True)
     leaf_totals = np.bincount(leaf, weights, len(at_leaf)).astype(np.int64)
     pair_totals = np.bincount(pair[at_leaf], leaf_totals, len(at_pair)).astype(np.int64)
-    whole = suffixes["whole"].to_numpy()[at_pair]
-    complete = pc.not_equal(suffixes["third"], "").to_numpy()[at_leaf]
+    # A leaf without a third word is the end of a piece.
+    complete = pc.not_equal(suffixes["third"], "").to_numpy(zero_copy_only=False)[at_leaf]
     found = []
-    for names, at, totals, counts in ((("first", "second"), at_pair, pair_totals, whole),
-                                      (("first", "second", "third"), at_leaf, leaf_totals, complete)):
-        some = counts & (totals >= least)
-        rows = suffixes.take(pa.array(at[some]))
-        phrases = pc.binary_join_element_wise(*[rows[name] for name in names], " ")
-        found.append(pa.table({"lang": rows["lang"], "phrase": phrases, "n": totals[some]}))
+    for names, at, totals in ((("first", "second"), at_pair, pair_totals),
+                              (("first", "second", "third"), at_leaf[complete], leaf_totals[complete])):
+        some = pa.array(at[totals >= least])
+        phrases = pc.binary_join_element_wise(*[suffixes[name].take(some) for name in names], " ")
+        found.append(pa.table({"lang": suffixes["lang"].take(some), "phrase": phrases, "n": totals[totals >= least]}))
     return pa.concat_tables(found)
 
 
@@ -181,9 +195,9 @@ def phrase_counts(texts: DataFrame, words: DataFrame, least: int, group_suffixes
     for lang, found in too_long(pairs).items():
         extended[lang] += found
     subtrees = grouped_suffixes(texts, extended, groups).groupBy("group").applyInArrow(
-        lambda suffixes: subtree_phrases(suffixes, least), "lang string, phrase string, n long")
-    # A pair that was extended itself lies in several groups; it has been counted already.
-    return subtrees.unionByName(pairs)
+        lambda group: subtree_phrases(group, least), "lang string, phrase string, n long")
+    # The suffixes of an extended pair lie in several groups. Its whole count is the largest.
+    return subtrees.unionByName(pairs).groupBy("lang", "phrase").agg(F.max("n").alias("n"))
 
 
 def association(a: Column, left: Column, right: Column) -> Column:
