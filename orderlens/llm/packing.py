@@ -10,52 +10,59 @@ length, not on the corpus. Pieces then find their place by rank within their len
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderlens.llm.bpe import ID_BYTES, TEXTS_AT_ONCE, WordMemory
+from orderlens.llm.bpe import ID_BYTES, TEXTS_AT_ONCE
 from orderlens.llm.common import per_worker, stored
+from orderlens.llm.word_bpe import byte_alphabet
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 FIT_ROUNDS = 600
+#: The pre-tokens of byte-level tokenizer files, written so that matching never goes back in a run.
+PRE_TOKENS = (r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++"
+              r"|\s++$|\s+(?!\S)|\s")
+_LONG_SPACE = re.compile(r"\s{1000}")
 
 
-def word_memory(tokenizer_json: str) -> WordMemory:
-    """Encodes texts by the tokenizer, whose special tokens count as ordinary text."""
+def text_encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
+    """Encodes whole texts by a byte-level tokenizer file; its special tokens count as ordinary text.
+
+    The file's ids must follow the order of its merges. They are then ranks too, which encode much
+    faster. Only texts with very long runs of white space take the slower way.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
-    blank = tokenizer.encode(" ", add_special_tokens=False).tokens[0]
-    starts_word = np.zeros(tokenizer.get_vocab_size(), bool)
-    starts_word[[i for token, i in tokenizer.get_vocab().items() if token.startswith(blank)]] = True
+    byte = {shown: b for b, shown in enumerate(byte_alphabet())}
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    merges = json.loads(tokenizer_json)["model"]["merges"]
+    made = [vocabulary["".join(merge).replace(" ", "")] for merge in merges]
+    if any(a >= b for a, b in pairwise(made)):
+        raise ValueError("the tokenizer's ids don't follow the order of its merges")
+    special = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
+    ranks = {bytes(map(byte.__getitem__, token)): i for token, i in vocabulary.items() if token not in special}
+    fast = tiktoken.Encoding("ranks", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
 
     def encode(text: str) -> np.ndarray:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_BYTES)
-
-    def encode_words(words: list[str]) -> list[bytes]:
-        # Words that start with their only blank and end in no other space stay apart when
-        # they are joined, which saves a call for each.
-        apart = [w for w in words if w.rfind(" ") == 0 and not w[-1].isspace()]
-        found = {}
-        for at in range(0, len(apart), 1000):
-            some = apart[at:at + 1000]
-            ids = encode("".join(some))
-            edges = [*(ID_BYTES.itemsize * np.flatnonzero(starts_word[ids])).tolist(), ids.nbytes]
-            ids = ids.tobytes()
-            found.update((w, ids[a:b]) for w, a, b in zip(some, edges[:-1], edges[1:], strict=True))
-        return [found[w] if w in found else encode(w).tobytes() for w in words]
+        if _LONG_SPACE.search(text):
+            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_BYTES)
+        return np.array(fast.encode_ordinary(text), ID_BYTES)
 
-    return WordMemory(encode_words)
+    return encode
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = SEQUENCE_TOKENS,
@@ -64,14 +71,13 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = SEQUENCE_
 
     Null and empty texts hold just the end token. ``chunk`` and ``nth`` number the
     pieces of one length within the task that made them. ``with_ids`` adds ``token_ids``.
-    The tokenizer must start a new pre-token at a blank after a non-blank.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     schema = ("doc_id long, piece int, start long, length long, ids_crc32 long, chunk int, nth long"
               + ", token_ids array<int>" * with_ids)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        memory = per_worker("packing", shared.value, word_memory)
+        encode = per_worker("packing", shared.value, text_encoder)
         chunk, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         parts = (batch.iloc[start:start + TEXTS_AT_ONCE] for batch in batches
                  for start in range(0, len(batch), TEXTS_AT_ONCE))
@@ -79,7 +85,8 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = SEQUENCE_
             rows = []
             # A null would turn its neighbours' ids into rounded floats.
             doc_ids = batch.doc_id.astype("Int64").mask(batch.unnamed)
-            for doc_id, ids in zip(doc_ids, memory.encode(batch.text), strict=True):
+            for doc_id, text in zip(doc_ids, batch.text, strict=True):
+                ids = encode(text or "")
                 ids = np.append(ids, np.array([END_OF_DOCUMENT], ids.dtype))
                 start, stop = 0, (len(ids) - 1) % capacity + 1
                 for piece in range((len(ids) - 1) // capacity + 1):

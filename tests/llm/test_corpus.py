@@ -120,6 +120,20 @@ def test_documents_without_an_id_keep_their_text(spark):
     assert sorted((r.doc_id for r in packed), key=str) == [large, None, None]
 
 
+def test_packing_encodes_odd_texts_as_the_library_does():
+    path = tokenizer_path("byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    with open(path, encoding="utf-8") as text:
+        encode = packing.text_encoder(text.read())
+    draw = np.random.default_rng(2)
+    letters = [*"abtheXYZ09 \n\t\r'.,!", "  ", "'s", "'ll", "é", "日", "\x1c", "\x85", "\u3000", "🙂", "<|endoftext|>"]
+    texts = ["".join(draw.choice(letters, draw.integers(1, 80))) for _ in range(3000)]
+    texts += ["a" * 100_000, " " * 1_200_000 + "x", "x" + "\n" * 999 + " y", "\n" * 5000]
+    for text in texts:
+        assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_places_every_token_once(spark, odd):
     path = tokenizer_path("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
