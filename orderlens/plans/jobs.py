@@ -344,9 +344,10 @@ def orders_current_upsert(spark: SparkSession, tables_dir: str, folder: str | No
                                        folder or job_folder(spark, "orders_current"))
 
 
-def orders_daily_merge(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+def orders_daily_merge(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                       today: dt.date | None = None) -> DataFrame:
     return merge.apply_feed_by_day(_t(spark, tables_dir, "shop_orders"),
-                                   folder or job_folder(spark, "orders_by_day"))
+                                   folder or job_folder(spark, "orders_by_day"), today)
 
 
 # Loading, reports and SQL

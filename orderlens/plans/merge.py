@@ -11,10 +11,13 @@ Two ways to maintain it without a transactional table format:
   applied days. Readers take the latest version per order over all partitions.
   Applying a day rewrites only that day's partition, so a day applied twice
   leaves the same table, and a rerun resumes at the first day not in the log.
+  A day is applied only once it has ended.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,9 +117,11 @@ def _logged_days(spark: SparkSession, root: str) -> DataFrame | None:
                                                 "ingest_date", "left_semi")
 
 
-def apply_feed_by_day(feed: DataFrame, root: str) -> DataFrame:
-    """Apply every ingestion day not yet in the log; return the whole log.
+def apply_feed_by_day(feed: DataFrame, root: str, today: dt.date | None = None) -> DataFrame:
+    """Apply every ingestion day that has ended and isn't in the log yet; return the whole log.
 
+    Rows of ``today`` (the session's current date by default) and later wait for a run on another
+    day, as more may arrive: a day is applied once, with all its rows.
     Pending days are written in one job as one partition each (dynamic
     partition overwrite, so other days are untouched), then their log rows are
     appended. A stop between the two steps only makes the next run rewrite the
@@ -124,11 +129,14 @@ def apply_feed_by_day(feed: DataFrame, root: str) -> DataFrame:
     """
     spark = feed.sparkSession
     dated = feed.withColumn("ingest_date", F.col("ingested_at").cast("date"))
+    dated = dated.where(F.col("ingest_date") < (F.lit(today) if today else F.current_date()))
     done = applied_days(spark, root)
     if done is not None:
         done_days = done.select("ingest_date").distinct()
         dated = dated.join(F.broadcast(done_days), "ingest_date", "left_anti")  # bounded by the calendar
     log = cut_lineage(day_log(dated.drop("ingest_date"), _logged_days(spark, root)))
+    if log.isEmpty():
+        return log if done is None else done
     per_day = latest_per_key(dated, ["ingest_date", "order_id"], "ingested_at")
     # Few files a day, and several tasks for a large one.
     (per_day.hint("rebalance", "ingest_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

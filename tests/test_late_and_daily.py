@@ -54,3 +54,20 @@ def test_days_written_but_not_logged_are_not_read(spark, scratch):
 def test_a_merge_job_resumes_in_its_folder(spark, sf001, scratch):
     first = jobs.orders_daily_merge(spark, sf001, folder=scratch).count()
     assert jobs.orders_daily_merge(spark, sf001, folder=scratch).count() == first
+
+
+def test_a_day_fed_in_two_parts_is_applied_whole(spark, scratch):
+    morning = feed(spark, [("a", 1, 2), ("b", 1, 3)])
+    evening = morning.union(feed(spark, [("c", 2, 3), ("a", 1, 3)]))
+    log = merge.apply_feed_by_day(morning, scratch, today=dt.date(2023, 1, 3))
+    assert [r.ingest_date.day for r in log.collect()] == [2]
+    log = merge.apply_feed_by_day(evening, scratch, today=dt.date(2023, 1, 4))
+    assert {r.ingest_date.day: r.rows_read for r in log.collect()} == {2: 1, 3: 3}
+    current = merge.current_from_days(spark, scratch)
+    expected = merge.upsert_current_orders(evening, f"{scratch}/whole")
+    assert sorted(map(tuple, current.select(expected.columns).collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_nothing_is_applied_before_a_day_has_ended(spark, scratch):
+    assert merge.apply_feed_by_day(feed(spark, [("a", 1, 2)]), scratch, today=dt.date(2023, 1, 2)).count() == 0
+    assert merge.apply_feed_by_day(feed(spark, [("a", 1, 2)]), scratch).count() == 1
