@@ -9,9 +9,9 @@ import pytest
 
 from orderlens.operators.ranking import group_medians
 from orderlens.plans.journeys import experiment_order_readout
-from orderlens.sources.csv_import import import_csv_tables, stored_table
-from orderlens.sources.schemas import EXPERIMENT_ASSIGNMENTS, RAW_TABLES, SHOP_ORDERS
-from orderlens.sources.tables import MissingInputError
+from orderlens.sources.csv_import import import_csv_tables, store_csv_tables, stored_table
+from orderlens.sources.schemas import CUSTOMERS, EXPERIMENT_ASSIGNMENTS, RAW_TABLES, SHOP_ORDERS
+from orderlens.sources.tables import MissingInputError, read_table
 
 START = dt.datetime(2023, 1, 1)
 
@@ -70,6 +70,19 @@ def test_csv_values_survive_and_misfits_are_set_aside(spark, scratch):
     assert len(rejected) == 1 and '"ten"' in rejected[0].rejected_row
 
 
+def test_csv_files_keep_their_own_column_order(spark, scratch):
+    _write_delivery(scratch)
+    os.rename(f"{scratch}/customers.csv", f"{scratch}/first")
+    os.mkdir(f"{scratch}/customers.csv")
+    names = CUSTOMERS.names
+    for file, columns in (("1.csv", names), ("2.csv", names[::-1]), ("3.csv", ["extra", *names])):
+        with open(f"{scratch}/customers.csv/{file}", "w", encoding="utf-8") as text:
+            text.write(",".join(columns) + "\n" + ",".join(f"{c} {file}" for c in columns) + "\n")
+    store_csv_tables(spark, scratch, f"{scratch}/out", ["customers"])
+    rows = read_table(spark, f"{scratch}/out", "customers").collect()
+    assert sorted(map(tuple, rows)) == [tuple(f"{c} {file}" for c in names) for file in ("1.csv", "2.csv", "3.csv")]
+
+
 def test_csv_import_names_what_is_missing(spark, scratch):
     _write_delivery(scratch, products="product_id\np\n")
     with pytest.raises(MissingInputError, match="products.*product_category_name"):
