@@ -30,7 +30,8 @@ REPEATED_SHARE, REPEATED_PAGES = 3, 3
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<svg(?=[\s/>])(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
+    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>"
     r"|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -46,12 +47,17 @@ SITE_NAMES = frozenset(
     "complementary contentinfo cookie cookies consent disqus footer menu modal nav navbar navigation "
     "newsletter notice notices popup promo promotion related search share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget".split())
+#: The names that count on a section of the main text, whose id is often its topic.
+COMMENT_NAMES = frozenset(("comments", "disqus"))
+#: Elements whose names count inside the main text: boxes, not headings, paragraphs or parts of a sentence.
+BOXES = frozenset("div dl figure ol table ul".split())
 #: Elements that name the page's own text.
 MAIN_ELEMENTS = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that begin and end a block of text.
-BLOCK_ELEMENTS = SITE_ELEMENTS | MAIN_ELEMENTS | frozenset(
-    "address blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 "
-    "h6 header hr html li ol p pre section summary table tbody td tfoot th thead tr ul".split())
+BLOCK_ELEMENTS = SITE_ELEMENTS | MAIN_ELEMENTS | HEADINGS | frozenset(
+    "address blockquote body caption center dd details div dl dt fieldset figcaption figure "
+    "header hr html li ol p pre section summary table tbody td tfoot th thead tr ul".split())
 #: Counts as so many furniture elements: one that can't be a wrapper.
 CLOSED = 1 << 20
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -63,8 +69,11 @@ def is_site_element(tag: str, attributes: str, in_main: bool) -> bool:
         return True
     if tag in MAIN_ELEMENTS or tag in ("html", "body") or "=" not in attributes:
         return False
+    if tag not in BLOCK_ELEMENTS or tag in HEADINGS or in_main and tag not in BOXES and tag != "section":
+        return False
+    marks = COMMENT_NAMES if in_main and tag == "section" else SITE_NAMES
     names = " ".join("".join(found) for found in _NAMES.findall(attributes))
-    return not SITE_NAMES.isdisjoint(re.split(r"[^a-z]+", _LAYOUT.sub("", names.lower())))
+    return not marks.isdisjoint(re.split(r"[^a-z]+", _LAYOUT.sub("", names.lower())))
 
 
 def own_text(blocks: list[tuple[str, int, int | None]], mains: list[int]) -> list[tuple[str, bool]]:
