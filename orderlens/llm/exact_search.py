@@ -86,13 +86,13 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
     ``vec_id`` and ``score``.
 
     Both have ``vec_id`` and ``vector`` (doubles, equally long); a query's own row is no
-    candidate. Ties go to smaller ids. Fewer than ``k`` other rows are all returned. No rows
+    candidate. Ties go to smaller ids. Fewer than ``k`` other rows are all returned. Repeated rows count once. No rows
     or no queries give no rows.
     """
     schema = "query_id long, rank int, vec_id long, score double"
     spark = vectors.sparkSession
     rows = stored(distinct_enough(with_key(vectors), k))
-    queries = stored(with_key(queries))
+    queries = stored(with_key(queries).dropDuplicates(["key", "vec_id"]))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     length = rows.agg(F.max(norm)).first()[0]
     if length is None:

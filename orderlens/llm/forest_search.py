@@ -111,10 +111,10 @@ def nearest_approximately(vectors: DataFrame, queries: DataFrame, k: int,
     ``rank``, ``vec_id`` and the exact ``score``.
 
     Both have ``vec_id`` and ``vector`` (doubles, equally long); a query's own row is no
-    candidate. Ties go to smaller ids. No rows or no queries give no rows.
+    candidate. Ties go to smaller ids. Repeated rows count once. No rows or no queries give no rows.
     """
     rows = stored(distinct_enough(with_key(vectors), k))
-    queries = stored(with_key(queries))
+    queries = stored(with_key(queries).dropDuplicates(["key", "vec_id"]))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     length = rows.agg(F.max(norm)).first()[0]
     if length is None:

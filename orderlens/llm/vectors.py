@@ -12,10 +12,11 @@ BLOCK_ROWS, TILE_QUERIES = 4096, 8192
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``vector`` (doubles) of rows whose vector is there and wholly finite."""
+    """``vec_id`` and ``vector`` (doubles) of rows that have an id and whose vector is there and wholly finite."""
     vector = F.col("embedding").cast("array<double>")
     fine = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.select("vec_id", vector.alias("vector")).where(fine & (F.size("vector") > 0))
+    return vectors.select("vec_id", vector.alias("vector")).where(
+        F.col("vec_id").isNotNull() & fine & (F.size("vector") > 0))
 
 
 def with_key(vectors: DataFrame) -> DataFrame:
@@ -25,13 +26,13 @@ def with_key(vectors: DataFrame) -> DataFrame:
 
 
 def distinct_enough(keyed: DataFrame, k: int) -> DataFrame:
-    """At most the ``k + 1`` smallest ids of each distinct vector.
+    """At most the ``k + 1`` smallest ids of each distinct vector; repeated rows count once.
 
     No more of them can be among a query's ``k`` best when ties go to smaller ids, so
     large groups of copies shrink before anything is compared.
     """
     rank = F.row_number().over(Window.partitionBy("key").orderBy("vec_id"))
-    return keyed.withColumn("copy", rank).where(F.col("copy") <= k + 1).drop("copy")
+    return keyed.dropDuplicates(["key", "vec_id"]).withColumn("copy", rank).where(F.col("copy") <= k + 1).drop("copy")
 
 
 def score_blocks(index: DataFrame, visits: DataFrame, score, tiles: int) -> DataFrame:

@@ -253,6 +253,11 @@ def test_main_text_of_pages(spark):
     ("<p>Story</p><div class=comments><article>A long answer</article><article>Another</article></div>", ["Story"]),
     ("<p>Story</p><aside><article>A longer teaser</article></aside>", ["Story"]),
     ("<nav>Menu</nav><footer>End</footer>", []),
+    ("<article><h2 id=related-work>Related work</h2><section id=search>Searching</section>"
+     "<p class=notice>Read <a class=share>this part</a> too</p><section id=comments>Nice!</section></article>",
+     ["Related work", "Searching", "Read this part too"]),
+    ("<main>An <svg/>icon<svg width='1' />, <title-card>a card</title-card> and <svg><title>x</title></svg>more</main>",
+     ["An icon, a card and more"]),
 ])
 def test_wrappers_of_main_text_are_not_site_furniture(page, expected):
     # Invented pages.
@@ -326,3 +331,12 @@ def test_vector_searches_against_brute_force(vectors, search):
     assert search(vectors.limit(0), vectors.limit(0), 5).count() == 0
     few = vectors.where("vec_id < 4")
     assert search(few, few.where("vec_id = 0"), 5).count() == 3
+
+
+@pytest.mark.parametrize("search", [exact_search.nearest_by_product, forest_search.nearest_approximately])
+def test_repeated_rows_hide_no_neighbour(spark, search):
+    # Invented vectors: one row eight times, others equal to it, and rows without an id.
+    rows = [(20, [1.0, 0.0])] * 8 + [(i, [1.0, 0.0]) for i in range(21, 27)] + [(None, [1.0, 0.0])] * 3
+    vectors = usable(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    found = search(vectors, vectors.where("vec_id = 20"), 5).orderBy("rank").collect()
+    assert [(r.query_id, r["rank"], r.vec_id) for r in found] == [(20, i + 1, 21 + i) for i in range(5)]
