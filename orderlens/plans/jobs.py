@@ -24,6 +24,7 @@ from orderlens.plans import (
     journeys,
     merge,
     models,
+    offers,
     order_facts,
     quality,
     reports,
@@ -251,6 +252,17 @@ def category_cross_sell(spark: SparkSession, tables_dir: str) -> DataFrame:
         _t(spark, tables_dir, "category_translation"))
 
 
+def next_category_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return offers.next_category_offers(
+        _t(spark, tables_dir, "shop_orders"), _t(spark, tables_dir, "order_items"), _t(spark, tables_dir, "products"),
+        _t(spark, tables_dir, "category_translation"))
+
+
+def first_order_repeat_drivers(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    names = ("shop_orders", "customers", "payments", "order_items", "products", "category_translation")
+    return offers.first_order_repeat_drivers(*[_t(spark, tables_dir, name) for name in names], as_of)
+
+
 def delivery_delay_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_facts.delivery_delay_by_month(_t(spark, tables_dir, "shop_orders"))
 

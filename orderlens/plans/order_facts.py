@@ -146,7 +146,7 @@ def delivery_delay_by_month(shop_orders: DataFrame) -> DataFrame:
                     percent("late_orders", "dated_orders").alias("late_pct"), "median_days_late"))
 
 
-_CATEGORY_LINES = CURRENT_ORDERS_CTE + """, dict AS (
+CATEGORY_LINES_CTE = CURRENT_ORDERS_CTE + """, dict AS (
   SELECT lower(trim(product_category_name)) AS k, min(product_category_name_english) AS english
   FROM category_translation GROUP BY 1
 ), cat AS (
@@ -157,7 +157,7 @@ _CATEGORY_LINES = CURRENT_ORDERS_CTE + """, dict AS (
   FROM (SELECT DISTINCT * FROM order_items) i LEFT JOIN cat USING (product_id)
 )"""
 
-ORDER_FACT_TABLE_SQL = _CATEGORY_LINES + """, per AS (
+ORDER_FACT_TABLE_SQL = CATEGORY_LINES_CTE + """, per AS (
   SELECT order_id, count(*) AS items, count(DISTINCT seller_id) AS sellers,
          list_sort(list(DISTINCT category)) AS categories,
          round(sum(price::DECIMAL(30,10)), 2)::DECIMAL(28,2) AS price_total,
@@ -175,7 +175,7 @@ SELECT order_id, customer_id, pid AS customer_unique_id, lower(trim(order_status
 FROM cur LEFT JOIN per USING (order_id) LEFT JOIN paid USING (order_id) LEFT JOIN person USING (customer_id)
 """
 
-CATEGORY_CROSS_SELL_SQL = _CATEGORY_LINES + """, b AS (
+CATEGORY_CROSS_SELL_SQL = CATEGORY_LINES_CTE + """, b AS (
   SELECT DISTINCT customer_id, category, order_purchase_timestamp AS t FROM cur JOIN line USING (order_id)
   WHERE customer_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL
 ), n AS (SELECT category, count(DISTINCT customer_id) AS buyers FROM b GROUP BY 1
@@ -201,7 +201,7 @@ SELECT m AS purchase_month, delivered::BIGINT AS delivered_orders, dated::BIGINT
 """.replace("{pct}", pct_sql("late", "dated"))
 
 #: ``{as_of}`` stands for the reference date; ``{segments}`` for the segment table's SQL.
-CUSTOMER_PROFILES_SQL = _CATEGORY_LINES + """, ids AS (
+CUSTOMER_PROFILES_SQL = CATEGORY_LINES_CTE + """, ids AS (
   SELECT customer_id FROM customers WHERE customer_id IS NOT NULL
   UNION SELECT customer_id FROM cur WHERE customer_id IS NOT NULL
 ), o AS (

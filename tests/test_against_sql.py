@@ -13,6 +13,7 @@ from orderlens.plans import (
     jobs,
     journeys,
     merge,
+    offers,
     order_facts,
     quality,
     retention,
@@ -79,6 +80,8 @@ CASES = {
     "order_fact_table": (jobs.order_fact_table, order_facts.ORDER_FACT_TABLE_SQL),
     "customer_profiles": (jobs.customer_profiles, order_facts.CUSTOMER_PROFILES_SQL.replace(
         "{segments}", segments.CUSTOMER_SEGMENTS_SQL)),
+    "next_category_offers": (jobs.next_category_offers, offers.NEXT_CATEGORY_OFFERS_SQL),
+    "first_order_repeat_drivers": (jobs.first_order_repeat_drivers, offers.FIRST_ORDER_REPEAT_DRIVERS_SQL),
     "category_cross_sell": (jobs.category_cross_sell, order_facts.CATEGORY_CROSS_SELL_SQL),
     "delivery_delay_by_month": (jobs.delivery_delay_by_month, order_facts.DELIVERY_DELAY_BY_MONTH_SQL),
     "signup_conversion_by_cohort": (jobs.signup_conversion_by_cohort, journeys.SIGNUP_CONVERSION_BY_COHORT_SQL),
