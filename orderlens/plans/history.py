@@ -2,10 +2,10 @@
 
 For each month end M the segment table is computed from the orders purchased
 on or before M (their current versions) and written as the partition
-``as_of=M`` of a history table. Current paid orders are computed and
-checkpointed once per run and filtered per month. Months already present are skipped, so a rerun
-after a stop resumes at the first month not written; ``rewrite`` forces given
-months to be recomputed and replaced. Each month is one write that replaces
+``as_of=M`` of a history table. Each customer's running totals are computed once per run, with one
+row for each month in which they change; a month end then only filters and labels them. Months already
+present are skipped, so a rerun after a stop resumes at the first month not written; ``rewrite`` forces
+given months to be recomputed and replaced. Each month is one write that replaces
 only its own partition.
 """
 
@@ -14,17 +14,22 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.dates import month_ends, month_start
+from orderlens.functions.dates import month_ends, month_start, months_before
 from orderlens.functions.money import MONEY, exact_sum, percent, to_cents
 from orderlens.operators.dedupe import latest_per_key
+from orderlens.operators.ranking import group_medians
+from orderlens.operators.scalars import with_row
 from orderlens.plans._sql import pct_sql
-from orderlens.plans.segments import paid_history, segments_from_paid, segments_monthly_history_sql
+from orderlens.plans.revenue import paid_orders
+from orderlens.plans.segments import action_label, segments_monthly_history_sql
 from orderlens.session import cut_lineage
 
 TS = "order_purchase_timestamp"
+# Medians first count revenues in bins of this width, then sort only the middle bin.
+MEDIAN_BIN_CENTS = 1000
 SEGMENTS_SCHEMA = ("customer_id string, total_orders long, total_revenue decimal(28,2), action_segment string, "
                    "as_of date")
 FIGURES_SCHEMA = "purchase_month date, orders long, delivered_orders long, revenue decimal(28,2), known_at date"
@@ -44,6 +49,39 @@ def _written_months(spark, history_dir: str, column: str = "as_of") -> set[dt.da
     return months
 
 
+def _running_totals(paid: DataFrame) -> DataFrame:
+    """Each customer's totals, with one row per month end that changes them.
+
+    A row holds from the month end ``since`` until just before ``until``, or for good where that is NULL.
+    """
+    changes = (paid.where(F.col(TS).isNotNull()).groupBy("customer_id", F.last_day(TS).alias("since"))
+               .agg(F.count(F.lit(1)).alias("orders"), F.sum("paid").alias("paid"), F.max(TS).alias("last")))
+    in_order = Window.partitionBy("customer_id").orderBy("since")
+    upto = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return changes.select(
+        "customer_id", "since", F.lead("since").over(in_order).alias("until"),
+        F.sum("orders").over(upto).alias("total_orders"),
+        to_cents(F.sum("paid").over(upto), via_thousandths=True).alias("total_revenue"),
+        F.max("last").over(upto).cast("date").alias("last_purchase_date"))
+
+
+def _holds_at(month_end: Column) -> Column:
+    return (F.col("since") <= month_end) & (F.col("until").isNull() | (F.col("until") > month_end))
+
+
+def _month_benchmarks(totals: DataFrame, ends: list[dt.date]) -> DataFrame:
+    """Per month end: the sum, count and median of all customers' revenue, the median cut to cents."""
+    months = F.filter(F.array(*[F.lit(end) for end in ends]), _holds_at)
+    held = (totals.where(F.col("total_revenue").isNotNull())
+            .select(F.explode(months).alias("as_of"), "total_revenue",
+                    (F.col("total_revenue") * 100).cast("long").alias("cents")))
+    moments = held.groupBy("as_of").agg(F.sum("total_revenue").alias("revenue_sum"),
+                                        F.count("total_revenue").alias("revenue_n"))
+    median = (F.col("median").cast("long").cast("decimal(26,0)") / 100).cast(MONEY)
+    return moments.join(group_medians(held, "as_of", "cents", MEDIAN_BIN_CENTS), "as_of") \
+        .withColumn("median_revenue", median)
+
+
 def append_monthly_segments(shop_orders: DataFrame, payments: DataFrame, history_dir: str,
                             first_month: dt.date, last_month: dt.date,
                             rewrite: Iterable[dt.date] = ()) -> DataFrame:
@@ -53,12 +91,15 @@ def append_monthly_segments(shop_orders: DataFrame, payments: DataFrame, history
     forced = set(rewrite)
     done = _written_months(spark, history_dir) - forced
     pending = [m for m in ends if m not in done]
-    # One pass over the feed and payments serves every pending month.
-    paid = paid_history(shop_orders, payments) if pending else None
+    if pending:
+        totals = cut_lineage(_running_totals(paid_orders(shop_orders, payments)))
+        benchmarks = cut_lineage(_month_benchmarks(totals, pending))
     for month_end in pending:
-        table = segments_from_paid(paid, month_end)
-        (table.select("customer_id", "total_orders", "total_revenue", "action_segment")
-         .withColumn("as_of", F.lit(month_end))
+        known = totals.where(_holds_at(F.lit(month_end)))
+        (with_row(known, benchmarks.where(F.col("as_of") == F.lit(month_end)).drop("as_of"))
+         .withColumn("m3", months_before(month_end, 3)).withColumn("m6", months_before(month_end, 6))
+         .select("customer_id", "total_orders", "total_revenue", action_label().alias("action_segment"),
+                 F.lit(month_end).alias("as_of"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("as_of").parquet(history_dir))
     history = spark.read.schema(SEGMENTS_SCHEMA).parquet(history_dir)
