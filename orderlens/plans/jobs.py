@@ -27,11 +27,13 @@ from orderlens.plans import (
     offers,
     order_facts,
     quality,
+    refresh,
     reports,
     retention,
     revenue,
     sampling,
     segments,
+    versions,
 )
 from orderlens.session import job_folder
 from orderlens.sources import tables as raw
@@ -362,6 +364,20 @@ def orders_daily_merge(spark: SparkSession, tables_dir: str, folder: str | None
                                    folder or job_folder(spark, "orders_by_day"), today)
 
 
+def order_versions_history(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    folder = folder or job_folder(spark, "order_versions")
+    versions.add_order_versions(_t(spark, tables_dir, "shop_orders"), folder)
+    return versions.order_versions(spark, folder).select(
+        "order_id", "version", "customer_id", "order_status", "valid_from", "valid_to", "changed_columns")
+
+
+def nightly_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                    folder: str | None = None) -> DataFrame:
+    return refresh.refresh_tables(
+        _t(spark, tables_dir, "shop_orders"), _t(spark, tables_dir, "payments"), _t(spark, tables_dir, "order_items"),
+        _t(spark, tables_dir, "products"), folder or job_folder(spark, "shop_tables"), as_of)
+
+
 # Loading, reports and SQL
 
 def load_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -397,6 +413,20 @@ def segment_campaign_sample(spark: SparkSession, tables_dir: str, as_of: dt.date
     return sampling.campaign_sample(segments.segment_table(_metrics(spark, tables_dir), as_of))
 
 
+def campaign_groups(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, seed: int = 7,
+                    folder: str | None = None) -> DataFrame:
+    """Writes the groups, and under ``assignments`` the same as experiment assignments from the next day on."""
+    folder = folder or job_folder(spark, "campaign_groups")
+    drawn = sampling.campaign_groups(segments.segment_table(_metrics(spark, tables_dir), as_of),
+                                     _t(spark, tables_dir, "customers"), seed)
+    drawn.write.mode("overwrite").parquet(f"{folder}/groups")
+    groups = spark.read.schema(drawn.schema).parquet(f"{folder}/groups")
+    start = dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())
+    (sampling.as_assignments(groups, f"campaign_{as_of.isoformat()}", start)
+     .write.mode("overwrite").parquet(f"{folder}/assignments"))
+    return groups
+
+
 # Models
 
 def churn_propensity_model(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:

@@ -60,17 +60,21 @@ def order_feed_reason() -> Column:
             .when(~is_known_status("order_status"), F.lit("unknown_status")))
 
 
+def tag_orders(shop_orders: DataFrame) -> DataFrame:
+    """Distinct feed rows with their first failing reason; valid ones get the normalised status."""
+    tagged = shop_orders.dropDuplicates().withColumn("reason", order_feed_reason())
+    return tagged.withColumn(
+        "order_status",
+        F.when(F.col("reason").isNull(), normalize_status("order_status")).otherwise(F.col("order_status")))
+
+
 def validate_orders_feed(shop_orders: DataFrame, out_dir: str) -> DataFrame:
     """Validate the order feed; write clean and quarantine tables; return failures.
 
     Returns ``order_id, ingested_at, reason`` for each distinct failing row,
     read back from the written quarantine table.
     """
-    tagged = shop_orders.dropDuplicates().withColumn("reason", order_feed_reason())
-    tagged = tagged.withColumn(
-        "order_status",
-        F.when(F.col("reason").isNull(), normalize_status("order_status")).otherwise(F.col("order_status")))
-    return _outcome_write(tagged, out_dir).select("order_id", "ingested_at", "reason")
+    return _outcome_write(tag_orders(shop_orders), out_dir).select("order_id", "ingested_at", "reason")
 
 
 def payment_reason(in_feed: Column) -> Column:
@@ -94,9 +98,8 @@ def validate_payments(payments: DataFrame, shop_orders: DataFrame, out_dir: str)
         .select("order_id", "payment_sequential", "reason")
 
 
-def validate_order_items(order_items: DataFrame, shop_orders: DataFrame, products: DataFrame,
-                         out_dir: str) -> DataFrame:
-    """Validate order lines against orders and products; return failing lines."""
+def tag_order_items(order_items: DataFrame, shop_orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Distinct order lines with their first failing reason (NULL when valid)."""
     known_products = products.select("product_id").withColumn("_known", F.lit(True))
     rows = (order_items.dropDuplicates()
             .join(known_products, "product_id", "left")
@@ -107,8 +110,14 @@ def validate_order_items(order_items: DataFrame, shop_orders: DataFrame, product
                     F.lit("negative_amount"))
               .when(~F.coalesce(F.col("_known"), F.lit(False)), F.lit("unknown_product"))
               .when(~F.coalesce(F.col("_in_feed"), F.lit(False)), F.lit("orphan_order")))
-    tagged = rows.withColumn("reason", reason).drop("_known", "_in_feed")
-    return _outcome_write(tagged, out_dir).select("order_id", "order_item_id", "reason")
+    return rows.withColumn("reason", reason).drop("_known", "_in_feed")
+
+
+def validate_order_items(order_items: DataFrame, shop_orders: DataFrame, products: DataFrame,
+                         out_dir: str) -> DataFrame:
+    """Validate order lines against orders and products; return failing lines."""
+    return _outcome_write(tag_order_items(order_items, shop_orders, products), out_dir) \
+        .select("order_id", "order_item_id", "reason")
 
 
 def clean_customers(customers: DataFrame) -> DataFrame:

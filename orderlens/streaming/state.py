@@ -31,16 +31,19 @@ class VersionedTables:
     def path(self, version: int, name: str) -> str:
         return f"{self._dir(version)}/{name}"
 
-    def committed(self) -> list[int]:
+    def _folders(self) -> dict:
+        """The folder of each version begun, by number."""
         root = self._Path(self.root)
-        if not self._fs.exists(root):
-            return []
-        out = []
-        for status in self._fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v=") and self._fs.exists(self._Path(status.getPath(), _MARKER)):
-                out.append(int(name[2:]))
-        return sorted(out)
+        found = [status.getPath() for status in self._fs.listStatus(root)] if self._fs.exists(root) else []
+        return {int(path.getName()[2:]): path for path in found if path.getName().startswith("v=")}
+
+    def committed(self) -> list[int]:
+        return sorted(version for version, path in self._folders().items()
+                      if self._fs.exists(self._Path(path, _MARKER)))
+
+    def unused(self) -> int:
+        """A number above all versions begun, also those whose run failed."""
+        return max(self._folders(), default=0) + 1
 
     def base_for(self, batch_id: int) -> int | None:
         """Newest committed version a batch builds on (at most ``batch_id``)."""

@@ -16,9 +16,11 @@ from orderlens.plans import (
     offers,
     order_facts,
     quality,
+    refresh,
     retention,
     revenue,
     segments,
+    versions,
 )
 from tests.oracle import assert_same
 
@@ -77,6 +79,8 @@ CASES = {
                             segments.segment_transitions_sql(jobs.TRANSITION_FROM, jobs.DEFAULT_AS_OF)),
     "segments_monthly_history": (jobs.segments_monthly_history, segments.segments_monthly_history_sql(
         month_ends(jobs.HISTORY_FIRST_MONTH, jobs.HISTORY_LAST_MONTH))),
+    "order_versions_history": (jobs.order_versions_history, versions.ORDER_VERSIONS_HISTORY_SQL),
+    "nightly_refresh": (jobs.nightly_refresh, refresh.NIGHTLY_REFRESH_SQL),
     "order_fact_table": (jobs.order_fact_table, order_facts.ORDER_FACT_TABLE_SQL),
     "customer_profiles": (jobs.customer_profiles, order_facts.CUSTOMER_PROFILES_SQL.replace(
         "{segments}", segments.CUSTOMER_SEGMENTS_SQL)),
