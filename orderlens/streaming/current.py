@@ -1,17 +1,14 @@
 """Streams that keep current orders and per-key summaries up to date.
 
-Each micro-batch advances a set of versioned tables (see ``state``):
-
-1. ``orders``: the previous current orders merged with the batch, keeping the
-   latest ``ingested_at`` per order. Older rows arriving late never win, and
-   merging the same rows again changes nothing.
-2. For every summary (per customer, per purchase date, ...), only the keys an
-   arriving row touched are recomputed: the key an order had before the batch
-   and the key it has after it. An order that moves to another customer is
-   therefore removed from the old customer and added to the new one.
-
-Keys are matched null-safely, so a NULL customer id is one group, as in the
-batch reports.
+Each micro-batch appends its changes to a set of versioned tables (see ``state``):
+
+1. ``orders``: every order the batch brings a newer version of, once as it was (``sign`` -1)
+   and once as it is now (``sign`` 1). Older rows arriving late change nothing.
+2. Every summary (per customer, per purchase date, ...): the sums by which those rows change
+   its keys. An order that moves to another customer is taken from the old one and added to the new.
+
+A batch therefore writes in proportion to its own rows. Readers add up the changes. Every
+``merge_every`` batches the tables are written whole, which bounds what readers combine.
 """
 
 from __future__ import annotations
@@ -19,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,148 +29,165 @@ from orderlens.session import cut_lineage
 from orderlens.streaming.state import VersionedTables
 
 TS = "order_purchase_timestamp"
+MERGE_EVERY = 100
 
 
 @dataclass(frozen=True)
 class KeyedSummary:
-    """A table with one row per key, derived from the current orders of that key."""
+    """Sums per key over the current orders.
+
+    ``values`` turns orders into rows of ``keys`` and ``sums``. The first sum counts orders; a key whose
+    count falls to 0 is gone.
+    """
 
     name: str
     keys: Sequence[str]
-    key_of: Callable[[DataFrame], DataFrame]
-    summarize: Callable[[DataFrame], DataFrame]
-    derived_keys: Callable[[], dict] | None = None
+    sums: Sequence[str]
+    values: Callable[[DataFrame], DataFrame]
+
+    def changes(self, signed: DataFrame) -> DataFrame:
+        """What orders with a ``sign`` add to each key."""
+        rows = self.values(signed)
+        added = [F.when(F.col("sign") > 0, F.col(c)).otherwise(-F.col(c)).alias(c) for c in self.sums]
+        return self._summed(rows.select(*self.keys, *added))
 
-    def with_keys(self, orders: DataFrame) -> DataFrame:
-        """Orders with the key columns present (derived keys are computed)."""
-        if self.derived_keys is None:
-            return orders
-        return orders.withColumns(self.derived_keys())
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.sums])
 
+    def total(self, changes: DataFrame) -> DataFrame:
+        return self._summed(changes).where(F.col(self.sums[0]) > 0)
 
-def _null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    renamed = right.select(*[F.col(k).alias(f"_key_{k}") for k in keys])
-    cond = [left[k].eqNullSafe(renamed[f"_key_{k}"]) for k in keys]
-    return left.join(renamed, cond, how)
 
+def _current(changes: DataFrame) -> DataFrame:
+    return latest_per_key(changes.where("sign > 0"), ["order_id"], "ingested_at")
 
-def advance(batch: DataFrame, batch_id: int, tables: VersionedTables,
-            summaries: Sequence[KeyedSummary]) -> None:
+
+def order_changes(arriving: DataFrame, held: DataFrame | None) -> DataFrame:
+    """The ``arriving`` orders that are newer than those ``held``, and the versions they replace."""
+    added = arriving.withColumn("sign", F.lit(1))
+    if held is None:
+        return added
+    # Only the stored versions of arriving orders are compared; the batch is the small side.
+    before = _current(held.join(arriving.select("order_id"), "order_id", "left_semi")).select(
+        F.col("order_id").alias("_id"), F.struct(*arriving.columns, F.lit(-1).alias("sign")).alias("_before"))
+    both = (added.select(F.struct(*added.columns).alias("_now"))
+            .join(before, F.col("_now.order_id") == F.col("_id"), "left")
+            .where(F.col("_id").isNull() | (F.col("_now.ingested_at") > F.col("_before.ingested_at"))))
+    return both.select(F.explode(F.array_compact(F.array("_now", "_before"))).alias("_row")).select("_row.*")
+
+
+def advance(batch: DataFrame, batch_id: int, tables: VersionedTables, summaries: Sequence[KeyedSummary],
+            merge_every: int = MERGE_EVERY) -> None:
     """Apply one micro-batch of feed rows to the current orders and summaries."""
-    if batch.isEmpty():
-        return
-    base = tables.base_for(batch_id)
     version = batch_id + 1
-    previous = tables.read(base, "orders")
-    arriving = latest_per_key(batch, ["order_id"], "ingested_at")
-    merged = arriving if previous is None else previous.unionByName(arriving)
-    orders = tables.write(latest_per_key(merged, ["order_id"], "ingested_at"), version, "orders")
-    touched = arriving.select("order_id")
+    if batch.isEmpty() or version in tables.committed():
+        return
+    parts = tables.parts(batch_id)
+    held = tables.read_parts(parts, "orders") if parts else None
+    changes = cut_lineage(order_changes(latest_per_key(batch, ["order_id"], "ingested_at"), held))
+    whole = len(parts) >= merge_every
+    tables.write(_current(held.unionByName(changes)) if whole else changes, version, "orders")
     for summary in summaries:
-        after = summary.key_of(orders.join(touched, "order_id"))
-        affected = after if previous is None else \
-            after.unionByName(summary.key_of(previous.join(touched, "order_id")))
-        affected = affected.distinct()
-        keyed = _null_safe(summary.with_keys(orders), affected, summary.keys, "left_semi")
-        fresh = summary.summarize(keyed.select(*orders.columns))
-        before = tables.read(base, summary.name)
-        table = fresh if before is None else \
-            _null_safe(before, affected, summary.keys, "left_anti").unionByName(fresh)
-        tables.write(table, version, summary.name)
-    tables.commit(version)
-
-
-def start_current_tables(feed: DataFrame, root: str, checkpoint: str,
-                         summaries: Sequence[KeyedSummary] = (), trigger: dict | None = None) -> StreamingQuery:
+        added = summary.changes(changes)
+        if whole:
+            added = summary.total(tables.read_parts(parts, summary.name).unionByName(added))
+        tables.write(added, version, summary.name)
+    tables.commit(version, whole)
+
+
+def start_current_tables(feed: DataFrame, root: str, checkpoint: str, summaries: Sequence[KeyedSummary] = (),
+                         trigger: dict | None = None, merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Start the stream that maintains ``orders`` and the given summaries under ``root``."""
     tables = VersionedTables(feed.sparkSession, root)
-    writer = (feed.writeStream.foreachBatch(lambda batch, batch_id: advance(batch, batch_id, tables, summaries))
+    writer = (feed.writeStream
+              .foreachBatch(lambda batch, batch_id: advance(batch, batch_id, tables, summaries, merge_every))
               .option("checkpointLocation", checkpoint)
               .trigger(**(trigger or {"availableNow": True})))
     return writer.start()
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The newest committed version of one maintained table."""
+def _changes(spark: SparkSession, root: str, name: str) -> DataFrame:
     tables = VersionedTables(spark, root)
-    latest = tables.latest()
-    if latest is None:
+    parts = tables.parts()
+    if not parts:
         raise FileNotFoundError(f"no committed version under {root}")
-    return tables.read(latest, name)
+    return tables.read_parts(parts, name)
 
 
 # Summaries
 
-def customer_revenue_summary(payments: DataFrame) -> KeyedSummary:
-    """Paid orders and exact revenue per customer (rounded when read)."""
-    paid = cut_lineage(order_payment_sums(payments))
+def _one() -> Column:
+    return F.lit(1).cast("long")
+
 
-    def summarize(orders: DataFrame) -> DataFrame:
-        return (orders.select("order_id", "customer_id").join(paid, "order_id")
-                .groupBy("customer_id").agg(F.count(F.lit(1)).alias("total_orders"),
-                                            F.sum("paid").alias("paid")))
+def _known(c: str) -> Column:
+    return F.col(c).isNotNull().cast("long")
 
-    return KeyedSummary("customer_revenue", ["customer_id"], lambda o: o.select("customer_id"), summarize)
 
+def customer_revenue_summary(payments: DataFrame | None = None) -> KeyedSummary:
+    """Paid orders and exact revenue per customer (rounded when read). Only writing needs ``payments``."""
+    paid = None if payments is None else cut_lineage(order_payment_sums(payments))
 
-def daily_revenue_summary(payments: DataFrame) -> KeyedSummary:
-    """Orders, paid orders and exact revenue per purchase date."""
-    paid = cut_lineage(order_payment_sums(payments).withColumn("_paid_row", F.lit(True)))
+    def values(orders: DataFrame) -> DataFrame:
+        return orders.join(paid, "order_id").select("sign", "customer_id", _one().alias("total_orders"), "paid",
+                                                    _known("paid").alias("amounts"))
 
-    def key_of(orders: DataFrame) -> DataFrame:
-        return orders.where(F.col(TS).isNotNull()).select(F.col(TS).cast("date").alias("purchase_date"))
+    return KeyedSummary("customer_revenue", ["customer_id"], ["total_orders", "paid", "amounts"], values)
 
-    def summarize(orders: DataFrame) -> DataFrame:
-        dated = orders.where(F.col(TS).isNotNull()).select("order_id", F.col(TS).cast("date").alias("purchase_date"))
-        return (dated.join(paid, "order_id", "left").groupBy("purchase_date")
-                .agg(F.count(F.lit(1)).alias("orders"),
-                     F.count_if(F.col("_paid_row").isNotNull()).alias("paid_orders"),
-                     F.sum("paid").alias("paid")))
 
-    return KeyedSummary("daily_revenue", ["purchase_date"], key_of, summarize,
-                        derived_keys=lambda: {"purchase_date": F.col(TS).cast("date")})
+def daily_revenue_summary(payments: DataFrame | None = None) -> KeyedSummary:
+    """Orders, paid orders and exact revenue per purchase date. Only writing needs ``payments``."""
+    paid = None if payments is None else cut_lineage(order_payment_sums(payments).withColumn("_paid_row", F.lit(True)))
+
+    def values(orders: DataFrame) -> DataFrame:
+        return (orders.where(F.col(TS).isNotNull()).join(paid, "order_id", "left")
+                .select("sign", F.col(TS).cast("date").alias("purchase_date"), _one().alias("orders"),
+                        _known("_paid_row").alias("paid_orders"), "paid"))
+
+    return KeyedSummary("daily_revenue", ["purchase_date"], ["orders", "paid_orders", "paid"], values)
 
 
 def funnel_buyer_summary(delivered_status: str = "delivered") -> KeyedSummary:
-    """Orders and delivered flag per buyer (NULL id included)."""
+    """Orders and delivered orders per buyer (NULL id included)."""
 
-    def summarize(orders: DataFrame) -> DataFrame:
+    def values(orders: DataFrame) -> DataFrame:
         delivered = F.coalesce(F.col("order_status") == delivered_status, F.lit(False))
-        return orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"),
-                                                 F.max(delivered.cast("int")).alias("delivered"))
+        return orders.select("sign", "customer_id", _one().alias("orders"), delivered.cast("long").alias("delivered"))
 
-    return KeyedSummary("funnel_buyers", ["customer_id"], lambda o: o.select("customer_id"), summarize)
+    return KeyedSummary("funnel_buyers", ["customer_id"], ["orders", "delivered"], values)
 
 
 def cohort_member_summary() -> KeyedSummary:
-    """Per customer: cohort month, purchase months bought in, NULL-time marker."""
+    """Orders per customer and purchase month, which may be NULL."""
+
+    def values(orders: DataFrame) -> DataFrame:
+        return (orders.where(F.col("customer_id").isNotNull())
+                .select("sign", "customer_id", month_start(TS).alias("month"), _one().alias("orders")))
+
+    return KeyedSummary("cohort_members", ["customer_id", "month"], ["orders"], values)
 
-    def summarize(orders: DataFrame) -> DataFrame:
-        dated = orders.where(F.col("customer_id").isNotNull()).withColumn("_m", month_start(TS))
-        return dated.groupBy("customer_id").agg(F.min("_m").alias("cohort"),
-                                                F.collect_set("_m").alias("periods"),
-                                                F.max(F.col(TS).isNull()).alias("has_null"))
 
-    return KeyedSummary("cohort_members", ["customer_id"],
-                        lambda o: o.where(F.col("customer_id").isNotNull()).select("customer_id"), summarize)
+def read_summary(spark: SparkSession, root: str, summary: KeyedSummary) -> DataFrame:
+    return summary.total(_changes(spark, root, summary.name))
 
 
 # Readers of the final results
 
 def customer_revenue_result(spark: SparkSession, root: str) -> DataFrame:
-    table = read_table(spark, root, "customer_revenue")
-    return table.select("customer_id", "total_orders", to_cents(F.col("paid"), via_thousandths=True)
-                        .alias("total_revenue"))
+    table = read_summary(spark, root, customer_revenue_summary())
+    paid = F.when(F.col("amounts") > 0, F.col("paid"))
+    return table.select("customer_id", "total_orders", to_cents(paid, via_thousandths=True).alias("total_revenue"))
 
 
 def daily_revenue_result(spark: SparkSession, root: str) -> DataFrame:
-    table = read_table(spark, root, "daily_revenue")
+    table = read_summary(spark, root, daily_revenue_summary())
     return table.select("purchase_date", "orders", "paid_orders",
                         to_cents(F.coalesce(F.col("paid"), F.lit(0).cast("decimal(38,10)"))).alias("revenue"))
 
 
 def funnel_result(spark: SparkSession, root: str, customers: DataFrame, min_orders: int = 2) -> DataFrame:
-    per_buyer = read_table(spark, root, "funnel_buyers")
+    per_buyer = read_summary(spark, root, funnel_buyer_summary()) \
+        .withColumn("delivered", (F.col("delivered") > 0).cast("int"))
     registered = customers.agg(F.countDistinct("customer_id").alias("registered"))
     return stage_rows(registered, per_buyer, "customer_id", min_orders)
 
@@ -182,7 +196,9 @@ def cohort_counts_result(spark: SparkSession, root: str) -> DataFrame:
     from orderlens.functions.dates import month_offset
     from orderlens.plans.retention import _explode_periods
 
-    members = read_table(spark, root, "cohort_members")
+    members = read_summary(spark, root, cohort_member_summary()).groupBy("customer_id").agg(
+        F.min("month").alias("cohort"), F.collect_set("month").alias("periods"),
+        F.max(F.col("month").isNull()).alias("has_null"))
     rows = _explode_periods(members, "customer_id", keep_null=True)
     return (rows.groupBy(F.col("cohort").alias("cohort_month"),
                          month_offset("cohort", "period").alias("month_number"))
@@ -190,5 +206,5 @@ def cohort_counts_result(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_orders_result(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "orders")
+    return _current(_changes(spark, root, "orders")).drop("sign")
 

@@ -1,11 +1,10 @@
 """Versioned tables that micro-batches advance deterministically.
 
 Streams that must revise earlier results (an order moving to another customer,
-a later version replacing a status) keep their tables as numbered versions:
-micro-batch ``b`` reads version ``b`` (or the newest committed one before it)
-and writes version ``b + 1``, then writes a commit marker. Replaying batch
-``b`` after a stop rewrites the same version from the same inputs, so nothing
-is lost or counted twice, and readers only ever see committed versions.
+a later version replacing a status) write their changes as numbered versions:
+micro-batch ``b`` reads the versions up to ``b``, writes version ``b + 1``, then a commit
+marker. A version holds only what its batch changed, or now and then the whole tables, so
+that readers never combine many. Readers only ever see committed versions.
 """
 
 from __future__ import annotations
@@ -13,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 _MARKER = "_COMMITTED"
+# Says that a version holds whole tables, which replace all earlier versions.
+_WHOLE = "_WHOLE"
 
 
 class VersionedTables:
@@ -45,18 +46,20 @@ class VersionedTables:
         """A number above all versions begun, also those whose run failed."""
         return max(self._folders(), default=0) + 1
 
-    def base_for(self, batch_id: int) -> int | None:
-        """Newest committed version a batch builds on (at most ``batch_id``)."""
-        older = [v for v in self.committed() if v <= batch_id]
-        return older[-1] if older else None
+    def parts(self, upto: int | None = None) -> list[int]:
+        """The committed versions that together hold the tables as of version ``upto``."""
+        versions = [v for v in self.committed() if upto is None or v <= upto]
+        whole = [v for v in versions if self._fs.exists(self._Path(self._dir(v), _WHOLE))]
+        return [v for v in versions if not whole or v >= whole[-1]]
+
+    def read_parts(self, versions: list[int], name: str) -> DataFrame:
+        return self.spark.read.parquet(*[self.path(version, name) for version in versions])
 
     def latest(self) -> int | None:
         versions = self.committed()
         return versions[-1] if versions else None
 
-    def read(self, version: int | None, name: str) -> DataFrame | None:
-        if version is None:
-            return None
+    def read(self, version: int, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(version, name))
 
     def write(self, df: DataFrame, version: int, name: str) -> DataFrame:
@@ -65,9 +68,9 @@ class VersionedTables:
         df.write.mode("overwrite").parquet(target)
         return self.spark.read.parquet(target)
 
-    def commit(self, version: int) -> None:
-        out = self._fs.create(self._Path(self._dir(version), _MARKER), True)
-        out.close()
+    def commit(self, version: int, whole: bool = False) -> None:
+        for marker in [_WHOLE, _MARKER] if whole else [_MARKER]:
+            self._fs.create(self._Path(self._dir(version), marker), True).close()
 
 
 def write_updates(df: DataFrame, root: str, batch_id: int) -> None:
