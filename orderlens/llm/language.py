@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,21 +32,28 @@ def letters() -> np.ndarray:
     return _letters[0]
 
 
+def plain_form(text: str) -> str:
+    """The text in lower case, the same for all Unicode normal forms of it."""
+    return unicodedata.normalize("NFKC", unicodedata.normalize("NFKC", text).lower())
+
+
 def ngram_buckets(text: str) -> Iterator[np.ndarray]:
-    """Hash buckets of the lower-cased text's n-grams; anything but letters reads as a blank."""
+    """Hash buckets of the text's n-grams in plain form; anything but letters reads as a blank."""
     is_letter = letters()
-    for start in range(0, len(text), SPAN):
-        span = f" {text[start:start + SPAN].lower()} ".encode("utf-32-le", "replace")
-        points = np.frombuffer(span, np.uint32)
+    text = f" {plain_form(text)} "
+    for start in range(1, len(text) - 1, SPAN):
+        stop = min(start + SPAN, len(text) - 1)
+        # One more character on either side completes the n-grams around the span's own ones.
+        points = np.frombuffer(text[start - 1:stop + 1].encode("utf-32-le", "replace"), np.uint32)
         known = is_letter[points]
         points = np.where(known, points, 32).astype(np.uint32)
         for size in NGRAMS:
-            count = len(points) - size + 1
+            first, count = 1 - size // 2, stop - start
             hashed = np.full(count, size, np.uint32)
-            for i in range(size):
+            for i in range(first, first + size):
                 hashed = (hashed ^ points[i:i + count]) * np.uint32(0x9E3779B1)
                 hashed ^= hashed >> np.uint32(15)
-            yield (hashed * np.uint32(0x85EBCA6B) >> np.uint32(32 - HASH_BITS))[known[size // 2:][:count]]
+            yield (hashed * np.uint32(0x85EBCA6B) >> np.uint32(32 - HASH_BITS))[known[1:-1]]
 
 
 @dataclass

@@ -14,6 +14,7 @@ from orderlens.llm import (
     html_text,
     language,
     packing,
+    page_language,
     phrases,
     repeats,
     simhash,
@@ -99,6 +100,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
 
 
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every web page's main text, learnt from all documents."""
+    return page_language.page_languages(table(spark, folder, "pages", "page_id", "html"),
+                                        table(spark, folder, "documents", "doc_id", "text", "lang"))
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of near-duplicates it is in."""
     found = simhash.near_duplicates(table(spark, folder, "documents", "doc_id", "text"))
