@@ -24,6 +24,21 @@ from orderlens.plans.order_facts import (
 from orderlens.session import cut_lineage
 
 
+def new_categories(bought: DataFrame, followed: DataFrame, most: int) -> DataFrame:
+    """For each category in a customer's array ``bought``, the ``most`` likeliest ones new to them.
+
+    Whatever is among a customer's first offers is also among the first of the category it is
+    offered for, so no others need to be compared.
+    """
+    ranked = followed.groupBy("category").agg(F.array_sort(F.collect_list(
+        F.struct((-F.col("pct_of_buyers")).alias("less"), F.col("later_category").alias("offer")))).alias("ranked"))
+    new = F.filter("ranked", lambda later: ~F.array_contains("bought", later["offer"]))
+    return (bought.withColumn("category", F.explode("bought")).join(ranked, "category")
+            .select("customer_id", "category", F.explode(F.slice(new, 1, most)).alias("later"))
+            .select("customer_id", F.col("later.offer").alias("offer"),
+                    F.struct("later.less", F.col("category").alias("because_of")).alias("reason")))
+
+
 def next_category_offers(shop_orders: DataFrame, order_items: DataFrame, products: DataFrame,
                          category_translation: DataFrame, offers: int = 3) -> DataFrame:
     """For each customer up to ``offers`` categories they haven't bought, the likeliest first.
@@ -35,17 +50,14 @@ def next_category_offers(shop_orders: DataFrame, order_items: DataFrame, product
     orders = (current_orders(shop_orders.select("order_id", "customer_id", TS, "ingested_at"))
               .where(F.col("customer_id").isNotNull() & F.col(TS).isNotNull()).select("order_id", "customer_id"))
     lines = orders.join(order_items.select("order_id", "product_id"), "order_id")
-    bought = cut_lineage(with_category(lines, products, category_translation)
-                         .select("customer_id", "category").distinct())
+    bought = (with_category(lines, products, category_translation)
+              .groupBy("customer_id").agg(F.collect_set("category").alias("bought")))
     followed = category_cross_sell(shop_orders, order_items, products, category_translation).where(
         F.col("later_category") != UNKNOWN)
-    reasons = bought.join(followed, "category").select(
-        "customer_id", F.col("later_category").alias("offer"),
-        F.struct((-F.col("pct_of_buyers")).alias("less"), F.col("category").alias("because_of")).alias("reason"))
+    reasons = new_categories(bought, followed, offers)
     best = reasons.groupBy("customer_id", "offer").agg(F.min("reason").alias("reason"))
-    new = best.join(bought.withColumnRenamed("category", "offer"), ["customer_id", "offer"], "left_anti")
     order = Window.partitionBy("customer_id").orderBy("reason.less", "offer")
-    return (new.withColumn("position", F.row_number().over(order).cast("long")).where(F.col("position") <= offers)
+    return (best.withColumn("position", F.row_number().over(order).cast("long")).where(F.col("position") <= offers)
             .select("customer_id", "position", "offer", "reason.because_of",
                     (-F.col("reason.less")).alias("pct_of_buyers")))
 
