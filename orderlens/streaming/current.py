@@ -7,7 +7,8 @@ Each micro-batch appends its changes to a set of versioned tables (see ``state``
 2. Every summary (per customer, per purchase date, ...): the sums by which those rows change
    its keys. An order that moves to another customer is taken from the old one and added to the new.
 
-A batch therefore writes in proportion to its own rows. Readers add up the changes. Every
+A batch therefore writes in proportion to its own rows. Stored orders and payments are read, but
+only those that may belong to the batch's orders are shuffled. Readers add up the changes. Every
 ``merge_every`` batches the tables are written whole, which bounds what readers combine.
 """
 
@@ -30,6 +31,8 @@ from orderlens.streaming.state import VersionedTables
 
 TS = "order_purchase_timestamp"
 MERGE_EVERY = 100
+# Bits that mark a batch's orders. Packed 64 to a row, they make at most half a million rows.
+MARK_BITS = 1 << 25
 
 
 @dataclass(frozen=True)
@@ -62,13 +65,27 @@ def _current(changes: DataFrame) -> DataFrame:
     return latest_per_key(changes.where("sign > 0"), ["order_id"], "ingested_at")
 
 
-def order_changes(arriving: DataFrame, held: DataFrame | None) -> DataFrame:
-    """The ``arriving`` orders that are newer than those ``held``, and the versions they replace."""
+def rows_of_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """The ``rows`` that may belong to ``orders``: all that do, and few others.
+
+    Each order marks one bit, chosen by its id. The marks stay small however many orders there are,
+    so they are sent to the ``rows``, which needn't be shuffled. An exact join must follow.
+    """
+    bit = F.pmod(F.xxhash64("order_id"), F.lit(MARK_BITS))
+    word, place = F.shiftright(bit, 6), (bit % 64).cast("int")
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    marks = orders.groupBy(word.alias("_word")).agg(F.bit_or(mark).alias("_marks"))
+    return (rows.join(F.broadcast(marks), (word == F.col("_word")) & (F.getbit("_marks", place) == 1))
+            .select(*rows.columns))
+
+
+def order_changes(batch: DataFrame, held: DataFrame | None) -> DataFrame:
+    """The orders that ``batch`` brings newer than those ``held``, and the versions they replace."""
+    arriving = latest_per_key(batch, ["order_id"], "ingested_at")
     added = arriving.withColumn("sign", F.lit(1))
     if held is None:
         return added
-    # Only the stored versions of arriving orders are compared; the batch is the small side.
-    before = _current(held.join(arriving.select("order_id"), "order_id", "left_semi")).select(
+    before = _current(rows_of_orders(held, batch)).select(
         F.col("order_id").alias("_id"), F.struct(*arriving.columns, F.lit(-1).alias("sign")).alias("_before"))
     both = (added.select(F.struct(*added.columns).alias("_now"))
             .join(before, F.col("_now.order_id") == F.col("_id"), "left")
@@ -84,7 +101,7 @@ def advance(batch: DataFrame, batch_id: int, tables: VersionedTables, summaries:
         return
     parts = tables.parts(batch_id)
     held = tables.read_parts(parts, "orders") if parts else None
-    changes = cut_lineage(order_changes(latest_per_key(batch, ["order_id"], "ingested_at"), held))
+    changes = cut_lineage(order_changes(batch, held))
     whole = len(parts) >= merge_every
     tables.write(_current(held.unionByName(changes)) if whole else changes, version, "orders")
     for summary in summaries:
@@ -129,8 +146,8 @@ def customer_revenue_summary(payments: DataFrame | None = None) -> KeyedSummary:
     paid = None if payments is None else cut_lineage(order_payment_sums(payments))
 
     def values(orders: DataFrame) -> DataFrame:
-        return orders.join(paid, "order_id").select("sign", "customer_id", _one().alias("total_orders"), "paid",
-                                                    _known("paid").alias("amounts"))
+        return (orders.join(paid, "order_id")
+                .select("sign", "customer_id", _one().alias("total_orders"), "paid", _known("paid").alias("amounts")))
 
     return KeyedSummary("customer_revenue", ["customer_id"], ["total_orders", "paid", "amounts"], values)
 
@@ -140,7 +157,7 @@ def daily_revenue_summary(payments: DataFrame | None = None) -> KeyedSummary:
     paid = None if payments is None else cut_lineage(order_payment_sums(payments).withColumn("_paid_row", F.lit(True)))
 
     def values(orders: DataFrame) -> DataFrame:
-        return (orders.where(F.col(TS).isNotNull()).join(paid, "order_id", "left")
+        return (orders.where(F.col(TS).isNotNull()).join(rows_of_orders(paid, orders), "order_id", "left")
                 .select("sign", F.col(TS).cast("date").alias("purchase_date"), _one().alias("orders"),
                         _known("_paid_row").alias("paid_orders"), "paid"))
 

@@ -51,6 +51,14 @@ def test_changes_add_up_to_the_batch_result(spark, scratch, merge_every):
         assert tables.parts() == [3, 4]
 
 
+def test_a_batch_compares_only_stored_rows_of_its_own_orders(spark):
+    held = spark.range(20_000).selectExpr("concat('o', id) AS order_id", "id AS row")
+    batch = spark.range(0, 20_000, 400).selectExpr("concat('o', id) AS order_id")
+    found = [r.row for r in current.rows_of_orders(held, batch).collect()]
+    assert set(range(0, 20_000, 400)) <= set(found)
+    assert len(found) == len(set(found)) < 60
+
+
 def test_an_empty_first_batch_settles_nothing(spark, scratch):
     monitors.settle_hours(spark.createDataFrame([], SHOP_ORDERS), 0, scratch, 2)
     assert monitors.hourly_counts_result(spark, scratch).isEmpty()
