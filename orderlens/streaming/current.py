@@ -146,7 +146,7 @@ def customer_revenue_summary(payments: DataFrame | None = None) -> KeyedSummary:
     paid = None if payments is None else cut_lineage(order_payment_sums(payments))
 
     def values(orders: DataFrame) -> DataFrame:
-        return (orders.join(paid, "order_id")
+        return (orders.join(rows_of_orders(paid, orders), "order_id")
                 .select("sign", "customer_id", _one().alias("total_orders"), "paid", _known("paid").alias("amounts")))
 
     return KeyedSummary("customer_revenue", ["customer_id"], ["total_orders", "paid", "amounts"], values)
