stream_payments_ingest: shuffle only the orders that a batch's payments may belong to

Symptom: every batch shuffled and sorted the ids of all orders ever fed in, to find which payments have an order.
Evidence: over the ten times larger tables (0.04 GB) the stream wrote and read 178 MB of shuffle in 8 batches, most of it order ids.
Fix: a batch without its repeats is saved once, its orders mark bits in a small bounded table that is broadcast, and only feed orders with a marked bit go into the exact join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1558 -> 1454 s, shuffle 2.10 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3398 -> 2917 s, shuffle 15.52 -> 6.12 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.42 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1445 -> 1268 s, shuffle 2.10 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlens.functions.text import normalize_status
 from orderlens.plans.quality import order_feed_reason, payment_reason
 from orderlens.session import cut_lineage
+from orderlens.streaming.current import rows_of_orders
 
 
 def _start(df: DataFrame, sink, checkpoint: str, trigger: dict | None, mode: str = "append") -> StreamingQuery:
@@ -42,14 +43,26 @@ def start_order_ingest(orders: DataFrame, out_dir: str, checkpoint: str,
     return _start(tagged, lambda batch, batch_id: _write_outcomes(batch, out_dir, batch_id), checkpoint, trigger)
 
 
+def tag_payments(batch: DataFrame, feed_ids: DataFrame) -> DataFrame:
+    """The payments with the ``reason`` why each fails, NULL if it doesn't.
+
+    ``feed_ids`` holds every order of the feed; only those that the batch may pay for are shuffled.
+    """
+    return (batch.join(rows_of_orders(feed_ids, batch), "order_id", "left")
+            .withColumn("reason", payment_reason(F.col("_in_feed"))).drop("_in_feed"))
+
+
 def start_payments_ingest(payments: DataFrame, shop_orders: DataFrame, out_dir: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Validate arriving payments against the (static) order feed."""
     feed_ids = cut_lineage(shop_orders.select("order_id").distinct().withColumn("_in_feed", F.lit(True)))
     rows = payments.dropDuplicates(["order_id", "payment_sequential"])
-    tagged = (rows.join(feed_ids, "order_id", "left")
-              .withColumn("reason", payment_reason(F.col("_in_feed"))).drop("_in_feed"))
-    return _start(tagged, lambda batch, batch_id: _write_outcomes(batch, out_dir, batch_id), checkpoint, trigger)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        # Saved first, as the batch is read twice and removing its repeats updates the state store.
+        _write_outcomes(tag_payments(cut_lineage(batch), feed_ids), out_dir, batch_id)
+
+    return _start(rows, sink, checkpoint, trigger)
 
 
 def read_outcome(spark: SparkSession, out_dir: str, outcome: str = "clean", schema=None) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from orderlens.plans import merge, revenue
 from orderlens.sources.schemas import PAYMENTS, SHOP_ORDERS
-from orderlens.streaming import current, monitors
+from orderlens.streaming import current, ingest, monitors
 from orderlens.streaming.state import VersionedTables
 
 
@@ -17,6 +17,21 @@ def rows_of(df):
     return sorted(map(tuple, df.collect()), key=str)
 
 
+def shuffled_rows(df):
+    """Rows written by the shuffles of a query, once it has run."""
+    def of(node):
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            return of(node.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return of(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "ShuffleExchangeExec" else 0
+        return own + sum(of(node.children().apply(i)) for i in range(node.children().size()))
+
+    df.collect()
+    return of(df._jdf.queryExecution().executedPlan())
+
+
 def made_up_feed(n=120):
     """Made-up order versions, some of which move an order to another customer, in the order of arrival."""
     draw = random.Random(5)
@@ -59,6 +74,30 @@ def test_a_batch_compares_only_stored_rows_of_its_own_orders(spark):
     assert len(found) == len(set(found)) < 60
 
 
+def test_arriving_payments_are_checked_without_shuffling_the_whole_feed(spark):
+    feed_ids = spark.range(20_000).selectExpr("concat('o', id) AS order_id", "true AS _in_feed")
+    feed_ids = feed_ids.unionByName(spark.sql("SELECT CAST(NULL AS STRING) AS order_id, true AS _in_feed"))
+    rows = [("o1", 1, "voucher", 1, 2.0), ("o1", 2, "voucher", 1, None), ("o19999", 1, "credit_card", 1, -1.0),
+            ("o20000", 1, "voucher", 1, 0.0), ("o7", 1, "cheque", 1, 0.0), ("O7", 1, "cheque", 1, 0.0), (None, 1, "voucher", 1, 1.0)]
+    tagged = ingest.tag_payments(spark.createDataFrame(rows, PAYMENTS), feed_ids)
+    assert shuffled_rows(tagged) < 100
+    reasons = [None, "missing_value", "negative_value", "orphan_order", "undefined_type", "orphan_order", "orphan_order"]
+    assert rows_of(tagged) == sorted([(*row, reason) for row, reason in zip(rows, reasons, strict=True)], key=str)
+    assert ingest.tag_payments(spark.createDataFrame([], PAYMENTS), feed_ids).isEmpty()
+
+
+def test_payments_repeated_in_later_batches_are_stored_once(spark, scratch):
+    feed = spark.createDataFrame(made_up_feed(), SHOP_ORDERS)
+    known = feed.first().order_id
+    batches = [[(known, 1, "voucher", 1, 5.0), ("unknown", 1, "voucher", 1, 5.0)], [(known, 1, "voucher", 1, 5.0), (known, 2, "voucher", 1, 1.0)]]
+    for batch in batches:
+        spark.createDataFrame(batch, PAYMENTS).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = spark.readStream.schema(PAYMENTS).parquet(f"{scratch}/in")
+        ingest.start_payments_ingest(stream, feed, f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
+    assert rows_of(ingest.read_outcome(spark, f"{scratch}/out").select(PAYMENTS.names)) == [(known, 1, "voucher", 1, 5.0), (known, 2, "voucher", 1, 1.0)]
+    assert [r.reason for r in ingest.read_outcome(spark, f"{scratch}/out", "quarantine").collect()] == ["orphan_order"]
+
+
 def test_an_empty_first_batch_settles_nothing(spark, scratch):
     monitors.settle_hours(spark.createDataFrame([], SHOP_ORDERS), 0, scratch, 2)
     assert monitors.hourly_counts_result(spark, scratch).isEmpty()
