@@ -53,14 +53,16 @@ def stage_rows(registered: DataFrame, per_buyer: DataFrame, key: str, min_orders
         .orderBy("stage"))
 
 
-def funnel_summary(customers: DataFrame, shop_orders: DataFrame,
-                   delivered_status: str = "delivered", min_orders: int = 2) -> DataFrame:
+def funnel_summary(customers: DataFrame, shop_orders: DataFrame, delivered_status: str = "delivered",
+                   min_orders: int = 2, current: bool = False) -> DataFrame:
     """``stage, customers, pct_of_total``: four rows, always, sorted by stage.
 
     Status must match ``delivered_status`` exactly; a NULL customer id is not a
-    buyer but its orders form one group for the repeat stage.
+    buyer but its orders form one group for the repeat stage. ``current`` says that
+    ``shop_orders`` holds only the current version of each order.
     """
-    orders = current_orders(shop_orders.select("order_id", "customer_id", "order_status", "ingested_at"))
+    orders = shop_orders if current else current_orders(
+        shop_orders.select("order_id", "customer_id", "order_status", "ingested_at"))
     registered = customers.agg(F.countDistinct("customer_id").alias("registered"))
     return stage_rows(registered, _per_buyer(orders, "customer_id", delivered_status),
                        "customer_id", min_orders)

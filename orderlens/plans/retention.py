@@ -77,13 +77,14 @@ def _monthly_customer_periods(orders: DataFrame, key: str) -> DataFrame:
     return _explode_periods(periods, key, keep_null=True)
 
 
-def retention_cohort_counts(shop_orders: DataFrame) -> DataFrame:
+def retention_cohort_counts(shop_orders: DataFrame, current: bool = False) -> DataFrame:
     """``cohort_month, month_number, active_customers`` for every pair that occurs.
 
     NULL purchase times give a NULL offset; a customer with only NULL times has a
-    NULL cohort. Counts, not rates: offset 0 is the cohort size.
+    NULL cohort. Counts, not rates: offset 0 is the cohort size. ``current`` says that
+    ``shop_orders`` holds only the current version of each order.
     """
-    orders = _current(shop_orders).where(F.col("customer_id").isNotNull())
+    orders = (shop_orders if current else _current(shop_orders)).where(F.col("customer_id").isNotNull())
     rows = _monthly_customer_periods(orders, "customer_id")
     return (rows.groupBy(F.col("cohort").alias("cohort_month"),
                          month_offset("cohort", "period").alias("month_number"))

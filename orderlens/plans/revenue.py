@@ -28,9 +28,13 @@ TS = "order_purchase_timestamp"
 REVENUE_ORDER = (SortKey("total_revenue", descending=True), SortKey("customer_id"))
 
 
-def paid_orders(shop_orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Current orders that have a payment row, with their exact paid sum."""
-    orders = current_orders(shop_orders.select("order_id", "customer_id", TS, "ingested_at"))
+def paid_orders(shop_orders: DataFrame, payments: DataFrame, current: bool = False) -> DataFrame:
+    """Current orders that have a payment row, with their exact paid sum.
+
+    ``current`` says that ``shop_orders`` holds only the current version of each order.
+    """
+    orders = shop_orders if current else current_orders(
+        shop_orders.select("order_id", "customer_id", TS, "ingested_at"))
     return orders.join(order_payment_sums(payments), "order_id")
 
 

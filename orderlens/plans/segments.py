@@ -44,9 +44,9 @@ WIN_BACK = "Churned VIP - Win Back"
 STANDARD = "Standard - Engage"
 
 
-def customer_metrics(shop_orders: DataFrame, payments: DataFrame) -> DataFrame:
+def customer_metrics(shop_orders: DataFrame, payments: DataFrame, current: bool = False) -> DataFrame:
     """Paid orders, revenue, and last and first paid purchase date per customer."""
-    return metrics_of_paid(paid_orders(shop_orders, payments))
+    return metrics_of_paid(paid_orders(shop_orders, payments, current))
 
 
 def metrics_of_paid(paid: DataFrame) -> DataFrame:

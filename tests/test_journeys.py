@@ -8,6 +8,8 @@ import os
 import pytest
 
 from orderlens.operators.ranking import group_medians
+from orderlens.plans import funnel, retention, revenue, segments
+from orderlens.plans.delivery import delivery_reports
 from orderlens.plans.journeys import experiment_order_readout
 from orderlens.sources.csv_import import import_csv_tables, store_csv_tables, stored_table
 from orderlens.sources.schemas import CUSTOMERS, EXPERIMENT_ASSIGNMENTS, RAW_TABLES, SHOP_ORDERS
@@ -88,3 +90,33 @@ def test_csv_import_names_what_is_missing(spark, scratch):
     with pytest.raises(MissingInputError, match="products.*product_category_name"):
         import_csv_tables(spark, scratch, f"{scratch}/out")
     assert not os.path.exists(f"{scratch}/out")
+
+
+@pytest.mark.parametrize("orders", ["", (
+    "o1,ann,created,2023-01-05 10:00:00,2023-01-05 11:00:00\n"
+    "o1,bob,delivered,2023-02-05 10:00:00,2023-01-09 11:00:00\n"
+    "o1,bob,delivered,2023-02-05 10:00:00,2023-01-09 11:00:00\n"
+    "o2,bob,delivered,2023-03-01 00:00:00,2023-03-01 00:00:00\n"
+    "o3,,delivered,2023-03-01 00:00:00,2023-03-01 00:00:00\n"
+    "o4,,created,,2023-03-01 00:00:00\n"
+    "o5,cy,,,2023-03-01 00:00:00\n"
+    ",dee,delivered,2023-03-01 00:00:00,2023-03-01 00:00:00\n")])
+def test_delivery_reports_agree_and_share_the_current_orders(spark, scratch, orders):
+    header = "order_id,customer_id,order_status,order_purchase_timestamp,ingested_at"
+    others = [name for name in SHOP_ORDERS.names if name not in header]
+    _write_delivery(
+        scratch, shop_orders=",".join([header, *others]) + "\n" + orders.replace("\n", "," * len(others) + "\n"),
+        payments="order_id,payment_sequential,payment_type,payment_installments,payment_value\n"
+                 + ("o1,1,voucher,1,5.5\no1,2,voucher,1,\no3,1,voucher,1,2\no5,1,voucher,1,\no9,1,voucher,1,7\n" if orders else ""))
+    as_of = dt.date(2023, 4, 1)
+    found = delivery_reports(spark, scratch, f"{scratch}/out", as_of)
+    feed, payments, customers = (read_table(spark, f"{scratch}/out", name) for name in ("shop_orders", "payments", "customers"))
+    expected = [("funnel_summary", r.stage, None, r.customers, None) for r in funnel.funnel_summary(customers, feed).collect()]
+    expected += [("retention_cohort_counts", r.cohort_month and str(r.cohort_month), r.month_number, r.active_customers, None)
+                 for r in retention.retention_cohort_counts(feed).collect()]
+    expected += [("revenue_quintiles", str(r.revenue_quintile), None, r.customers, r.total_revenue)
+                 for r in revenue.revenue_quintiles(revenue.customer_revenue(feed, payments)).collect()]
+    expected += [("action_segment_counts", r.action_segment, None, r["count"], None) for r in segments.action_segment_counts(
+        segments.customer_segments(feed, payments, as_of)).collect()]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
+    assert not [file for file in found.inputFiles() if "shop_orders" in file]  # read once, before the reports
