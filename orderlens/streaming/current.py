@@ -86,10 +86,11 @@ def order_changes(batch: DataFrame, held: DataFrame | None) -> DataFrame:
     if held is None:
         return added
     before = _current(rows_of_orders(held, batch)).select(
-        F.col("order_id").alias("_id"), F.struct(*arriving.columns, F.lit(-1).alias("sign")).alias("_before"))
-    both = (added.select(F.struct(*added.columns).alias("_now"))
-            .join(before, F.col("_now.order_id") == F.col("_id"), "left")
-            .where(F.col("_id").isNull() | (F.col("_now.ingested_at") > F.col("_before.ingested_at"))))
+        "order_id", F.struct(*arriving.columns, F.lit(-1).alias("sign")).alias("_before"))
+    # Choosing the latest versions has dealt both sides by order_id, so a join on that column shuffles nothing.
+    both = (added.select("order_id", F.struct(*added.columns).alias("_now"))
+            .join(before, "order_id", "left")
+            .where(F.col("_before").isNull() | (F.col("_now.ingested_at") > F.col("_before.ingested_at"))))
     return both.select(F.explode(F.array_compact(F.array("_now", "_before"))).alias("_row")).select("_row.*")
 
 

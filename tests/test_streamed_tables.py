@@ -74,6 +74,22 @@ def test_a_batch_compares_only_stored_rows_of_its_own_orders(spark):
     assert len(found) == len(set(found)) < 60
 
 
+def test_a_batch_is_compared_with_stored_orders_in_one_shuffle(spark):
+    early, late = dt.datetime(2023, 1, 1), dt.datetime(2023, 1, 2)
+
+    def orders(rows):
+        return spark.createDataFrame([(i, c, "created", None, None, None, None, early, at) for i, c, at in rows], SHOP_ORDERS)
+
+    new = [(f"n{i}", "a", late) for i in range(1000)]
+    batch = orders([*new, ("newer", "b", late), ("newer", "b", late), ("newer", "x", early), ("same", "a", late), ("older", "a", early), (None, "a", late)])
+    held = orders([("newer", "a", early), ("same", "a", late), ("older", "b", late), ("other", "a", early), (None, "b", early)])
+    changes = current.order_changes(batch, held.selectExpr("*", "1 AS sign"))
+    assert shuffled_rows(changes) < 2500  # the batch's rows once, and at most as many marks
+    found = [(r.order_id, r.customer_id, r.ingested_at, r.sign) for r in changes.collect()]
+    expected = [(*row, 1) for row in new] + [("newer", "b", late, 1), ("newer", "a", early, -1), (None, "a", late, 1)]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
 def test_arriving_payments_are_checked_without_shuffling_the_whole_feed(spark):
     feed_ids = spark.range(20_000).selectExpr("concat('o', id) AS order_id", "true AS _in_feed")
     feed_ids = feed_ids.unionByName(spark.sql("SELECT CAST(NULL AS STRING) AS order_id, true AS _in_feed"))
